@@ -35,7 +35,8 @@ _LAYOUT = T.StructType(LEDGER.fields + [T.StructField("batch", T.StringType()),
 _STORE_LAYOUT = T.StructType(STORE.fields + [T.StructField("batch", T.StringType())])
 
 
-def _read_or_empty(spark: SparkSession, schema: T.StructType, root: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, schema: T.StructType, root: str) -> DataFrame:
+    """Parquet under ``root`` (partition folders discovered), or no rows if nothing is there yet."""
     try:
         return spark.read.schema(schema).option("basePath", root).parquet(root)
     except AnalysisException as err:
@@ -47,7 +48,7 @@ def _read_or_empty(spark: SparkSession, schema: T.StructType, root: str) -> Data
 def read_ledger(spark: SparkSession, root: str, exclude_batch: str | None = None,
                 keep_layout: bool = False) -> DataFrame:
     """Every order under ``root``, optionally without one batch's folder."""
-    df = _read_or_empty(spark, _LAYOUT, root)
+    df = read_or_empty(spark, _LAYOUT, root)
     if exclude_batch is not None:
         df = df.where(F.col("batch") != F.lit(exclude_batch))
     return df if keep_layout else df.select(*LEDGER_COLUMNS)
@@ -120,7 +121,7 @@ def write_quarantine(rejects: DataFrame, root: str, batch_key: str) -> str:
 
 def read_store(spark: SparkSession, root: str, exclude_batch: str | None = None) -> DataFrame:
     """Store records written under ``root``, optionally without one batch."""
-    df = _read_or_empty(spark, _STORE_LAYOUT, root)
+    df = read_or_empty(spark, _STORE_LAYOUT, root)
     if exclude_batch is not None:
         df = df.where(F.col("batch") != F.lit(exclude_batch))
     return df.select(*STORE_COLUMNS)
