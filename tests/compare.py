@@ -30,7 +30,7 @@ def normal(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 6)
+        return float(f"{value:.12g}")
     if isinstance(value, (list, tuple)):
         return tuple(normal(v) for v in value)
     return value
@@ -52,8 +52,37 @@ def duck_rows(sql: str, tables_dir: str) -> Counter:
     return rows_of(con.execute(sql).fetchall())
 
 
+def _split(row):
+    fixed = tuple(v for v in row if not isinstance(v, float))
+    floats = tuple(v for v in row if isinstance(v, float))
+    return fixed, floats
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    return len(a) == len(b) and all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6) for x, y in zip(a, b))
+
+
+def _fuzzy_equal(actual: Counter, expected: Counter) -> bool:
+    """Equal up to float rounding: rows agree on every other field and floats agree closely."""
+    if sum(actual.values()) != sum(expected.values()):
+        return False
+    groups: dict = {}
+    for row, n in expected.items():
+        fixed, floats = _split(row)
+        groups.setdefault(fixed, []).extend([floats] * n)
+    for row, n in actual.items():
+        fixed, floats = _split(row)
+        pool = groups.get(fixed)
+        for _ in range(n):
+            match = next((i for i, f in enumerate(pool or []) if _close(f, floats)), None)
+            if match is None:
+                return False
+            pool.pop(match)
+    return True
+
+
 def assert_same(actual: Counter, expected: Counter, label: str = "") -> None:
-    if actual == expected:
+    if actual == expected or _fuzzy_equal(actual, expected):
         return
     missing = expected - actual
     extra = actual - expected
