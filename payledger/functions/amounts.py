@@ -100,6 +100,31 @@ def rounded_amount(text: Column) -> Column:
     )
 
 
+def amount_tests(text: Column) -> Column:
+    """A struct of the text's tests: ``number``, ``integer_digits``, ``fraction_digits``, ``zero``.
+
+    Meant to be computed once per row (see ``with_amount_tests``) and read
+    by the rules, rather than repeated inside each rule.
+    """
+    integer_digits, fraction_digits, is_zero = digit_counts(text)
+    return F.struct(
+        is_decimal_text(text).alias("number"),
+        integer_digits.alias("integer_digits"),
+        fraction_digits.alias("fraction_digits"),
+        is_zero.alias("zero"),
+    )
+
+
+def with_amount_tests(df, col: str, out: str = "_tests"):
+    """Adds ``out``, the ``amount_tests`` of ``col``, evaluated once per row.
+
+    The struct comes out of a one-element ``inline`` generator. A filter on a
+    derived column cannot be pushed below a generator's output, so the
+    regular expressions are never copied into later filters.
+    """
+    return df.select("*", F.inline(F.array(F.struct(amount_tests(F.col(col)).alias(out)))))
+
+
 def parse_amounts(df, col: str = "amount", mode: str = "strict"):
     """Text to exact money, with a reason when refused.
 
@@ -111,12 +136,18 @@ def parse_amounts(df, col: str = "amount", mode: str = "strict"):
     """
     if mode not in ("strict", "round"):
         raise ValueError(f"mode must be 'strict' or 'round', not {mode!r}")
-    text = F.col(col)
-    value = exact_amount(text) if mode == "strict" else rounded_amount(text)
+    tested = with_amount_tests(df, col)
+    text, t = F.col(col), F.col("_tests")
+    fits = (t["integer_digits"] <= MAX_INTEGER_DIGITS) & (t["fraction_digits"] <= MAX_FRACTION_DIGITS)
+    if mode == "strict":
+        value = F.when(t["number"] & fits, text.try_cast(MONEY))
+    else:
+        value = rounded_amount(text)
+    valued = tested.withColumn("_value", value)
     reason = (
         F.when(text.isNull(), F.lit("missing"))
-        .when(~is_decimal_text(text), F.lit("not_a_number"))
-        .when(value.isNull(), F.lit("too_many_digits"))
+        .when(~t["number"], F.lit("not_a_number"))
+        .when(F.col("_value").isNull(), F.lit("too_many_digits"))
     )
     others = [F.col(c) for c in df.columns if c != col]
-    return df.select(*others, text.alias("amount_text"), value.alias(col), reason.alias("reason"))
+    return valued.select(*others, text.alias("amount_text"), F.col("_value").alias(col), reason.alias("reason"))

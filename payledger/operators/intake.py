@@ -14,7 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payledger.functions.amounts import is_decimal_text, is_not_positive, too_many_digits
+from payledger.functions.amounts import (
+    MAX_FRACTION_DIGITS,
+    MAX_INTEGER_DIGITS,
+    is_decimal_text,
+    is_not_positive,
+    too_many_digits,
+    with_amount_tests,
+)
 from payledger.functions.ids import DEFAULT_SECRET, assign_ids, order_no
 from payledger.functions.json import body_fields, is_object_shaped, parse_body, response_json
 from payledger.functions.text import is_blank, is_three_letters, utf16_length
@@ -93,17 +100,14 @@ def violations(merchant: Column, amount: Column, currency: Column, malformed: Co
 def validate(decoded: DataFrame) -> DataFrame:
     """Adds ``violations``, ``valid`` and ``amount_value`` (exact decimal for valid rows)."""
     amount = F.col("amount")
-    tested = decoded.select(
-        "*",
-        is_decimal_text(amount).alias("_number"),
-        too_many_digits(amount).alias("_wide"),
-        is_not_positive(amount).alias("_not_positive"),
-    )
-    v = violations(F.col("merchant_id"), amount, F.col("currency"), F.col("malformed"),
-                   F.col("_number"), F.col("_wide"), F.col("_not_positive"))
+    tested = with_amount_tests(decoded, "amount")
+    t = F.col("_tests")
+    wide = (t["integer_digits"] > MAX_INTEGER_DIGITS) | (t["fraction_digits"] > MAX_FRACTION_DIGITS)
+    not_positive = t["zero"] | amount.startswith("-")
+    v = violations(F.col("merchant_id"), amount, F.col("currency"), F.col("malformed"), t["number"], wide, not_positive)
     checked = tested.withColumn("violations", v).withColumn("valid", F.size("violations") == 0)
     value = F.when(F.col("valid"), amount.try_cast(MONEY))
-    return checked.withColumn("amount_value", value).drop("_number", "_wide", "_not_positive")
+    return checked.withColumn("amount_value", value).drop("_tests")
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -185,6 +189,19 @@ def rejects_of(attempts: DataFrame) -> DataFrame:
     )
 
 
+def slim_attempts(attempts: DataFrame) -> DataFrame:
+    """Validated attempts without the raw body of accepted ones, checkpointed once.
+
+    Intake reads its attempts several times (ids, quarantine, store
+    records); checkpointing them to the shared folder once means the body is
+    decoded once and the lineage is cut. Only rejected rows keep their body,
+    for the quarantine.
+    """
+    cols = [c for c in attempts.columns if c != "body"]
+    slim = attempts.select(*cols, F.when(~F.col("valid"), F.col("body")).alias("body"))
+    return slim.checkpoint(eager=True)
+
+
 def create_orders(requests: DataFrame, secret: str = DEFAULT_SECRET, start_after: int = 0,
                   idempotent: bool = False, store: DataFrame | None = None,
                   in_flight_seconds: float = 0.0) -> Intake:
@@ -193,9 +210,9 @@ def create_orders(requests: DataFrame, secret: str = DEFAULT_SECRET, start_after
     By default every valid request makes an order, retries included, as the
     service does. With ``idempotent=True`` only attempts classified 201
     against ``store`` make orders, and new store records come back with
-    them.
+    them. The validated attempts are checkpointed once (see ``slim_attempts``).
     """
-    attempts = checked_attempts(requests)
+    attempts = slim_attempts(checked_attempts(requests))
     if not idempotent:
         accepted = attempts.where(F.col("valid"))
         orders = number_orders(open_orders(accepted), start_after, secret)
@@ -205,7 +222,7 @@ def create_orders(requests: DataFrame, secret: str = DEFAULT_SECRET, start_after
 
     if store is None:
         raise ValueError("idempotent intake needs the idempotency store")
-    classified = classify(attempts, store, in_flight_seconds)
+    classified = classify(attempts, store, in_flight_seconds).checkpoint(eager=True)
     created = classified.where(F.col("outcome") == 201)
     orders = number_orders(open_orders(created), start_after, secret)
     records = new_store_records(classified, secret)

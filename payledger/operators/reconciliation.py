@@ -112,8 +112,10 @@ def resolve_cutoff(results: DataFrame) -> DataFrame:
 
     Candidates share a non-null reference, amount and currency, with the
     line one day before or after the order. A pair is relabelled only when
-    each row is the other's sole candidate.
+    each row is the other's sole candidate. The results are read by three
+    branches, so they are checkpointed once first.
     """
+    results = results.checkpoint(eager=True)
     mic = results.where((F.col("class") == "MISSING_IN_CHANNEL") & F.col("channel_ref").isNotNull()).select(
         F.col("business_date").alias("o_date"), F.col("channel_ref").alias("ref"),
         F.col("local_amount").alias("amt"), F.col("local_currency").alias("cur"),

@@ -54,15 +54,19 @@ def read_ledger(spark: SparkSession, root: str, exclude_batch: str | None = None
     return df if keep_layout else df.select(*LEDGER_COLUMNS)
 
 
-def write_orders(orders: DataFrame, path: str, tz: str = LEDGER_ZONE) -> None:
+def write_orders(orders: DataFrame, path: str, tz: str = LEDGER_ZONE, regroup: bool = False) -> None:
     """Writes orders partitioned by business day, replacing whatever ``path`` held.
 
-    Rows are range-partitioned on (business_date, created_at), so each task
-    writes a contiguous slice: few files per day and no task holding a whole
-    busy day.
+    With ``regroup`` the rows are first range-partitioned on (business_date,
+    created_at), so each task writes one contiguous slice: few files per day
+    and no task holding a whole busy day. That is what compaction wants.
+    Intake batches come out of id assignment already range-partitioned by
+    arrival time, so they are written as they are, without another shuffle.
     """
     dated = orders.select(*LEDGER_COLUMNS).withColumn("business_date", business_date(F.col("created_at"), tz))
-    laid = dated.repartitionByRange("business_date", "created_at").sortWithinPartitions("business_date", "created_at")
+    if regroup:
+        dated = dated.repartitionByRange("business_date", "created_at")
+    laid = dated.sortWithinPartitions("business_date", "created_at")
     laid.write.mode("overwrite").partitionBy("business_date").parquet(path)
 
 
@@ -106,7 +110,7 @@ def compact_ledger(orders: DataFrame, out: str, tz: str = LEDGER_ZONE) -> DataFr
     The new layout goes to a fresh folder ``out``; readers switch to it only
     after the write has committed, so the old layout stays whole until then.
     """
-    write_orders(orders, out, tz)
+    write_orders(orders, out, tz, regroup=True)
     return orders.sparkSession.read.schema(
         T.StructType(LEDGER.fields + [T.StructField("business_date", T.DateType())])
     ).parquet(out).select(*LEDGER_COLUMNS)

@@ -27,12 +27,18 @@ class Statement:
     """Bad lines: the raw columns, ``amount_text`` and ``reason``."""
 
 
-def split_statement(raw: DataFrame) -> Statement:
-    """Parses amounts and splits good lines from bad ones."""
+def split_statement(raw: DataFrame, materialize: bool = True) -> Statement:
+    """Parses amounts and splits good lines from bad ones.
+
+    With ``materialize`` the parsed lines are checkpointed once, so the good
+    and bad frames are cheap filters over one parse, however often they are read.
+    """
     distinct = raw.dropDuplicates(["line_id"])
     parsed = parse_amounts(distinct, "amount", "strict")
     reason = F.coalesce(F.col("reason"), F.when(F.col("amount") <= 0, F.lit("not_positive")))
     checked = parsed.withColumn("reason", reason)
+    if materialize:
+        checked = checked.checkpoint(eager=True)
     good = checked.where(F.col("reason").isNull()).select(*GOOD_COLUMNS)
     bad = checked.where(F.col("reason").isNotNull()).select(
         "line_id", "channel", "channel_ref", "amount_text", "currency", "settled_at", "reason"
