@@ -41,4 +41,4 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def tables() -> dict[str, str]:
     root = data_root()
-    return {name: os.path.join(root, name) for name in ("sf0.001", "sf0.01", "odd")}
+    return {name: os.path.join(root, name) for name in ("sf0.001", "sf0.01", "sf0.1", "odd")}
