@@ -1,10 +1,12 @@
 """Audits of what reached the ledger, and load-test request-log reports.
 
-All of these are one ``groupBy().agg()`` each, which Spark runs as a
-map-side partial aggregate plus a final one, so a hot merchant or run
-costs no more than any other group. Exact percentiles interpolate linearly
-between order statistics at rank (n-1)p; ``percentile_approx`` variants bound
-the rank error instead and use fixed memory per group.
+Counts, sums and extremes are one ``groupBy().agg()`` each, which Spark
+runs as a map-side partial aggregate plus a final one, so a hot merchant or
+run costs no more than any other group. Exact percentiles interpolate
+linearly between order statistics at rank (n-1)p and come from
+``operators.quantiles``, which ranks values over many tasks instead of
+gathering a group in one. The ``percentile_approx`` variants bound the rank
+error instead and need fixed memory per group and no sort.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions.time import business_date
+from payledger.operators.quantiles import exact_percentiles, join_on_groups
 from payledger.schemas import SUCCESS, TOTAL
 
 APPROX_ACCURACY = 10_000
@@ -75,24 +78,25 @@ def outcome_counts(log: DataFrame, by: list[str] | tuple = ("run_id", "phase"))
     return log.groupBy(*by).agg(*outcome_columns(F.col("http_status")))
 
 
-def _latency_columns(col: Column, exact: bool = True) -> list[Column]:
-    if exact:
-        pct = [F.percentile(col, p) for p in (0.5, 0.95, 0.99)]
-    else:
-        pct = [F.percentile_approx(col, p, APPROX_ACCURACY) for p in (0.5, 0.95, 0.99)]
-    return [
-        F.avg(col).alias("mean_ms"),
-        F.min(col).alias("min_ms"),
-        pct[0].alias("median_ms"),
-        pct[1].alias("p95_ms"),
-        pct[2].alias("p99_ms"),
-        F.max(col).alias("max_ms"),
-    ]
+LATENCY_PERCENTILES = {"median_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+LATENCY_COLUMNS = ["mean_ms", "min_ms", "median_ms", "p95_ms", "p99_ms", "max_ms"]
+
+
+def _latency_basics(col: Column) -> list[Column]:
+    return [F.avg(col).alias("mean_ms"), F.min(col).alias("min_ms"), F.max(col).alias("max_ms")]
 
 
 def latency_summary(log: DataFrame, by: list[str] | tuple = ("run_id", "phase"), exact: bool = True) -> DataFrame:
     """samples, mean, min, median, p95, p99 and max of duration_ms per group."""
-    return log.groupBy(*by).agg(F.count(F.lit(1)).alias("samples"), *_latency_columns(F.col("duration_ms"), exact))
+    by = list(by)
+    d = F.col("duration_ms")
+    if not exact:
+        approx = [F.percentile_approx(d, p, APPROX_ACCURACY).alias(n) for n, p in LATENCY_PERCENTILES.items()]
+        agg = log.groupBy(*by).agg(F.count(F.lit(1)).alias("samples"), *_latency_basics(d), *approx)
+        return agg.select(*by, "samples", *LATENCY_COLUMNS)
+    base = log.groupBy(*by).agg(F.count(F.lit(1)).alias("samples"), *_latency_basics(d))
+    pct = exact_percentiles(log, by, "duration_ms", LATENCY_PERCENTILES)
+    return join_on_groups(base, pct, by).select(*by, "samples", *LATENCY_COLUMNS)
 
 
 def latency_quantiles_approx(log: DataFrame, by: list[str] | tuple = ("run_id", "phase")) -> DataFrame:
@@ -106,7 +110,7 @@ def latency_quantiles_approx(log: DataFrame, by: list[str] | tuple = ("run_id",
     )
 
 
-def _check_columns(status: Column, samples: Column) -> list[Column]:
+def _check_columns(status: Column) -> list[Column]:
     return [
         F.count_if(status != 0).alias("answered"),
         F.count_if(status < 500).alias("not_5xx"),
@@ -117,13 +121,11 @@ def _check_columns(status: Column, samples: Column) -> list[Column]:
 def service_checks(log: DataFrame, phase: str | None = "herd", max_fail_rate: float = 0.01,
                    max_p99_ms: float = 60000.0, by: list[str] | tuple = ("run_id",)) -> DataFrame:
     """Pass counts and the two strict thresholds of the load test, per run."""
+    by = list(by)
     rows = log if phase is None else log.where(F.col("phase") == phase)
     status = F.col("http_status")
-    agg = rows.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("samples"),
-        *_check_columns(status, F.lit(1)),
-        F.percentile(F.col("duration_ms"), 0.99).alias("p99_ms"),
-    )
+    agg = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("samples"), *_check_columns(status))
+    agg = join_on_groups(agg, exact_percentiles(rows, by, "duration_ms", {"p99_ms": 0.99}), by)
     fail_rate = F.col("failed") / F.col("samples")
     return agg.select(
         *by, "samples", "answered", "not_5xx", "failed", fail_rate.alias("fail_rate"), "p99_ms",
@@ -133,19 +135,20 @@ def service_checks(log: DataFrame, phase: str | None = "herd", max_fail_rate: fl
 
 def load_test_report(log: DataFrame, by: list[str] | tuple = ("run_id", "phase"), max_fail_rate: float = 0.01,
                      max_p99_ms: float = 60000.0) -> DataFrame:
-    """Outcome counters, pass counts, latency statistics and thresholds in one pass per group."""
+    """Outcome counters, pass counts, latency statistics and thresholds per group."""
+    by = list(by)
     status = F.col("http_status")
     agg = log.groupBy(*by).agg(
         F.count(F.lit(1)).alias("requests"),
         *outcome_columns(status),
-        *_check_columns(status, F.lit(1)),
-        *_latency_columns(F.col("duration_ms")),
+        *_check_columns(status),
+        *_latency_basics(F.col("duration_ms")),
     )
+    agg = join_on_groups(agg, exact_percentiles(log, by, "duration_ms", LATENCY_PERCENTILES), by)
     fail_rate = F.col("failed") / F.col("requests")
     return agg.select(
         *by, "requests", "created", "replayed", "in_progress", "key_reused", "unexpected",
-        "answered", "not_5xx", "failed", fail_rate.alias("fail_rate"),
-        "mean_ms", "min_ms", "median_ms", "p95_ms", "p99_ms", "max_ms",
+        "answered", "not_5xx", "failed", fail_rate.alias("fail_rate"), *LATENCY_COLUMNS,
         (fail_rate < max_fail_rate).alias("fail_rate_ok"), (F.col("p99_ms") < max_p99_ms).alias("p99_ok"),
     )
 

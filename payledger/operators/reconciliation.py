@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payledger.functions.time import business_date, seconds_between
+from payledger.operators.quantiles import exact_percentiles, join_on_groups
 from payledger.schemas import RECONCILIATION_COLUMNS, SUCCESS, TOTAL
 
 MATCHED = "MATCHED"
@@ -215,10 +216,9 @@ def settlement_lag_by_channel(orders: DataFrame, lines: DataFrame, tz: str = "UT
     paired = lines.where(F.col("channel_ref").isNotNull()).join(single, "channel_ref")
     lag = seconds_between(F.col("settled_at"), F.col("order_updated_at"))
     dated = paired.select("channel", business_date(F.col("settled_at"), tz).alias("settle_date"), lag.alias("lag"))
-    return dated.groupBy("channel", "settle_date").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.avg("lag").alias("mean_lag"),
-        F.percentile("lag", 0.5).alias("p50_lag"),
-        F.percentile("lag", 0.95).alias("p95_lag"),
-        F.max("lag").alias("max_lag"),
+    keys = ["channel", "settle_date"]
+    base = dated.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"), F.avg("lag").alias("mean_lag"), F.max("lag").alias("max_lag")
     )
+    pct = exact_percentiles(dated, keys, "lag", {"p50_lag": 0.5, "p95_lag": 0.95})
+    return join_on_groups(base, pct, keys).select(*keys, "lines", "mean_lag", "p50_lag", "p95_lag", "max_lag")

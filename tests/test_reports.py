@@ -230,3 +230,29 @@ def test_purge_near_misses_and_empty_day(spark):
     purge = spark.createDataFrame([("M-WARMUP-01",), ("M-WARMUP-01",), ("M-WARMUP-02",)], "merchant_id string")
     kept = ledger.purge_merchants(orders, purge)
     assert sorted(r.id for r in kept.collect()) == [2, 3, 4]
+
+
+def test_exact_percentiles_with_hot_and_null_groups(spark):
+    import random
+
+    from payledger.operators.quantiles import exact_percentiles
+
+    rng = random.Random(7)
+    rows = [("hot", float(rng.randint(0, 500))) for _ in range(3000)]
+    rows += [(g, rng.random() * 100) for g in ("a", "b", None) for _ in range(rng.randint(1, 40))]
+    rows += [("one", 5.0), ("hot", None), ("ties", 1.0), ("ties", 1.0), ("ties", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    ps = {"p0": 0.0, "p50": 0.5, "p95": 0.95, "p100": 1.0}
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", ps).collect()}
+    groups = defaultdict(list)
+    for g, v in rows:
+        if v is not None:
+            groups[g].append(v)
+    for g, values in groups.items():
+        xs = sorted(values)
+        for name, p in ps.items():
+            h = (len(xs) - 1) * p
+            lo, hi = math.floor(h), math.ceil(h)
+            want = xs[lo] + (h - lo) * (xs[hi] - xs[lo])
+            assert math.isclose(got[g][name], want, rel_tol=1e-12, abs_tol=1e-9), (g, name)
+    assert set(got) == set(groups)
