@@ -125,7 +125,7 @@ def reconciliation_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     statement = _lines(spark, tables_dir)
     out = run_folder(spark, "reconciliation_backfill")
     statement.bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    lines = statement.lines.checkpoint(eager=True)
+    lines = statement.lines
     span = (
         orders.select(business_date(F.col("created_at"), ZONE).alias("d"))
         .unionByName(lines.select(business_date(F.col("settled_at"), ZONE).alias("d")))
@@ -139,3 +139,21 @@ def reconciliation_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
         run_daily(orders, lines, day, out)
         day += dt.timedelta(days=1)
     return spark.read.schema(RECONCILIATION).parquet(f"{out}/results").select(*RECONCILIATION_COLUMNS)
+
+
+def settlement_match_rate_by_merchant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant and UTC business day: orders on the reconciliation, how many settled cleanly, and the rate.
+
+    Counts resolved results whose order side is exactly one ledger order, so
+    the merchant is known: ``results``, ``settled`` (MATCHED or TIMING),
+    ``breaks`` (any other class) and ``match_rate`` = settled / results.
+    """
+    detail = rec.resolve_cutoff(rec.reconcile_detail(_orders(spark, tables_dir), _lines(spark, tables_dir).lines, ZONE))
+    single = detail.where(F.col("order_count") == 1)
+    settled = F.col("class").isin(rec.MATCHED, rec.TIMING)
+    per = single.groupBy("merchant_id", "business_date").agg(
+        F.count(F.lit(1)).alias("results"),
+        F.count_if(settled).alias("settled"),
+        F.count_if(~settled).alias("breaks"),
+    )
+    return per.withColumn("match_rate", F.col("settled") / F.col("results"))

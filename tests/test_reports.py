@@ -256,3 +256,44 @@ def test_exact_percentiles_with_hot_and_null_groups(spark):
             want = xs[lo] + (h - lo) * (xs[hi] - xs[lo])
             assert math.isclose(got[g][name], want, rel_tol=1e-12, abs_tol=1e-9), (g, name)
     assert set(got) == set(groups)
+
+
+def test_store_response_drift(spark, tables, tmp_path):
+    from payledger.plans import idempotency_jobs
+
+    assert idempotency_jobs.store_response_drift(spark, tables["sf0.01"]).count() == 0
+    store = spark.read.parquet(f"{tables['sf0.001']}/idempotency_record.parquet")
+    # A made-up corruption for the test: one record's stored amount no longer matches its response.
+    first_key = store.agg(F.min("idempotency_key")).first()[0]
+    damaged = store.withColumn(
+        "amount", F.when(F.col("idempotency_key") == first_key, F.col("amount") + 1)
+        .otherwise(F.col("amount")).cast("decimal(19,4)"))
+    folder = tmp_path / "tables"
+    damaged.write.parquet(str(folder / "idempotency_record.parquet"))
+    drift = idempotency_jobs.store_response_drift(spark, str(folder)).collect()
+    assert [r.idempotency_key for r in drift] == [first_key]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_settlement_match_rate_by_merchant(spark, tables, scale):
+    from payledger.plans import reconciliation_jobs
+
+    d = tables[scale]
+    orders = plain.table(d, "payment_order")
+    resolved = plain.resolve(plain.reconcile(orders, plain.statement_lines(d)))
+    by_key = defaultdict(list)
+    for o in orders:
+        by_key[(utc_day(o["created_at"]), o["channel_ref"])].append(o["merchant_id"])
+    per = defaultdict(lambda: [0, 0])
+    for r in resolved:
+        if r[3] != 1 or r[1] is None:
+            continue
+        m = by_key[(r[0], r[1])][0]
+        per[(m, r[0])][0] += 1
+        per[(m, r[0])][1] += r[2] in ("MATCHED", "TIMING")
+    for o in orders:
+        if o["channel_ref"] is None and o["status"] == "SUCCESS":
+            per[(o["merchant_id"], utc_day(o["created_at"]))][0] += 1
+    want = [(m, day, n, s, n - s, s / n) for (m, day), (n, s) in per.items()]
+    got = spark_rows(reconciliation_jobs.settlement_match_rate_by_merchant(spark, d))
+    assert_same(got, rows_of(want), "settlement_match_rate_by_merchant")
