@@ -46,6 +46,8 @@ def applied_events(events: DataFrame) -> DataFrame:
     ``from_init``: first move to PROCESSING or FAILED; ``after_processing``:
     the first move to SUCCESS or FAILED after ``from_init`` when that was
     PROCESSING; ``from_processing``: first move to SUCCESS or FAILED overall.
+    Redelivered events are exact copies and ``min`` ignores copies, so the
+    feed needs no de-duplication (and no shuffle on event_id) here.
     """
     to = F.col("to_status")
     first = events.groupBy("order_no").agg(
@@ -83,7 +85,6 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 def apply_status_events(ledger: DataFrame, events: DataFrame) -> DataFrame:
     """The ledger after every legal event; one row per ledger row, other columns unchanged."""
-    events = distinct_events(events)
     planned = _plan(ledger, applied_events(events))
     last = F.coalesce(F.col("e2"), F.col("e1"))
     updated = planned.select(
@@ -109,10 +110,10 @@ def event_outcomes(ledger: DataFrame, events: DataFrame) -> DataFrame:
     ``fate`` is 'applied', 'no_op', 'illegal_transition' or 'unknown_order'
     (then ``id`` and ``from_status`` are null).
     """
-    events = distinct_events(events)
     plan = _plan(ledger, applied_events(events)).select(
         "order_no", "id", F.col("status").alias("start"), "e1", "e2"
     )
+    events = distinct_events(events)
     tried = events.join(plan, "order_no", "inner")
     pos = _position()
     before_e1 = F.col("e1").isNull() | (pos < F.col("e1.pos"))

@@ -191,3 +191,11 @@ def test_herd_scenario_non_idempotent(spark):
     a = audit.payment_audit(orders).first()
     assert (a.rows_written, a.distinct_orders, a.total_charged, a.duplicates) == (200, 200, decimal.Decimal("2000.0000"), 199)
     assert orders.agg(F.count_distinct("order_no")).first()[0] == 200
+
+
+def test_attempts_do_not_depend_on_input_splits(spark, tables):
+    requests = spark.read.parquet(f"{tables['odd']}/payment_requests.parquet")
+    cols = ["request_id", "merchant_id", "amount", "currency", "violations", "valid", "amount_value", "body"]
+    few = intake.checked_attempts(requests.coalesce(1)).select(*cols)
+    many = intake.checked_attempts(requests.repartition(spark.sparkContext.defaultParallelism * 2)).select(*cols)
+    assert_same(spark_rows(many), spark_rows(few), "checked_attempts by input splits")
