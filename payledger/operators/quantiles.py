@@ -2,8 +2,9 @@
 
 Spark's ``percentile`` is exact but merges each group's distinct values in
 one task, so a group holding a third of all samples (a load-test burst run,
-say) is limited by that task's memory. Here every value instead gets its
-exact position within its group from ``ordinals.positions``: a
+say) is limited by that task's memory. It is used only when the largest
+group is counted and found small. Otherwise every value gets its exact
+position within its group from ``ordinals.positions``: a
 range-partitioned sort spread over many tasks, checkpointed, plus
 per-partition offsets. Then only the two order statistics each percentile
 needs are picked by an equi-join on (group, position) and interpolated
@@ -22,14 +23,25 @@ from pyspark.sql import functions as F
 from payledger.operators.ordinals import positions
 
 
-def exact_percentiles(df: DataFrame, by: list[str], col: str, ps: dict[str, float]) -> DataFrame:
+BUFFER_LIMIT = 1_000_000
+"""Largest group, in values, that may be buffered in one task by Spark's ``percentile``."""
+
+
+def exact_percentiles(df: DataFrame, by: list[str], col: str, ps: dict[str, float],
+                      buffer_limit: int = BUFFER_LIMIT) -> DataFrame:
     """One row per group of ``by``: the group keys and one double column per name in ``ps``.
 
     Nulls in ``col`` are ignored, as ``percentile`` ignores them; a group
-    with no values is absent.
+    with no values is absent. The largest group is counted first: when it
+    holds at most ``buffer_limit`` values, Spark's ``percentile`` (which
+    buffers a group in one task) is safe and is used; otherwise every value
+    is ranked over many tasks and only the needed order statistics are read.
     """
     by = list(by)
     values = df.where(F.col(col).isNotNull()).select(*by, F.col(col).cast("double").alias("_v"))
+    largest = values.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    if largest <= buffer_limit:
+        return values.groupBy(*by).agg(*[F.percentile("_v", float(p)).alias(name) for name, p in ps.items()])
     ranked = positions(values, ["_v"], by, out="_pos")
     sizes = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
     wanted = []

@@ -243,7 +243,8 @@ def test_exact_percentiles_with_hot_and_null_groups(spark):
     rows += [("one", 5.0), ("hot", None), ("ties", 1.0), ("ties", 1.0), ("ties", 2.0)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
     ps = {"p0": 0.0, "p50": 0.5, "p95": 0.95, "p100": 1.0}
-    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", ps).collect()}
+    ranked = {r.g: r for r in exact_percentiles(df, ["g"], "v", ps, buffer_limit=100).collect()}
+    buffered = {r.g: r for r in exact_percentiles(df, ["g"], "v", ps).collect()}
     groups = defaultdict(list)
     for g, v in rows:
         if v is not None:
@@ -254,8 +255,9 @@ def test_exact_percentiles_with_hot_and_null_groups(spark):
             h = (len(xs) - 1) * p
             lo, hi = math.floor(h), math.ceil(h)
             want = xs[lo] + (h - lo) * (xs[hi] - xs[lo])
-            assert math.isclose(got[g][name], want, rel_tol=1e-12, abs_tol=1e-9), (g, name)
-    assert set(got) == set(groups)
+            for got in (ranked, buffered):
+                assert math.isclose(got[g][name], want, rel_tol=1e-12, abs_tol=1e-9), (g, name)
+    assert set(ranked) == set(buffered) == set(groups)
 
 
 def test_store_response_drift(spark, tables, tmp_path):
