@@ -299,3 +299,47 @@ def test_settlement_match_rate_by_merchant(spark, tables, scale):
     want = [(m, day, n, s, n - s, s / n) for (m, day), (n, s) in per.items()]
     got = spark_rows(reconciliation_jobs.settlement_match_rate_by_merchant(spark, d))
     assert_same(got, rows_of(want), "settlement_match_rate_by_merchant")
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "America/Toronto", "Asia/Tokyo"])
+def test_business_day_ignores_session_zone(spark, session_zone):
+    from payledger.functions.time import assign_business_day, day_bounds
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", session_zone)
+    try:
+        utc = dt.timezone.utc
+        rows = [(1, dt.datetime(2024, 1, 2, 4, 59, 59, tzinfo=utc)), (2, dt.datetime(2024, 1, 2, 5, 0, 0, tzinfo=utc)),
+                (3, dt.datetime(2026, 4, 2, 3, 59, 59, tzinfo=utc)), (4, dt.datetime(2026, 4, 2, 4, 0, 0, tzinfo=utc))]
+        df = spark.createDataFrame(rows, "id long, created_at timestamp")
+        days = {r.id: r.business_date for r in assign_business_day(df, "created_at", "America/Toronto").collect()}
+        assert days == {1: dt.date(2024, 1, 1), 2: dt.date(2024, 1, 2), 3: dt.date(2026, 4, 1), 4: dt.date(2026, 4, 2)}
+        start, end = day_bounds("2026-03-08", "America/Toronto")
+        assert (end - start) == dt.timedelta(hours=23)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_charge_audit_of_nothing(spark):
+    from payledger.operators import audit
+
+    empty = spark.createDataFrame([], LEDGER)
+    row = audit.charge_audit(empty).first()
+    assert (row.rows_written, row.distinct_orders, row.total_charged, row.first_insert, row.last_insert) == (
+        0, 0, None, None, None)
+    none = audit.duplicate_charges(empty, on="merchant_id",
+                                   payments=spark.createDataFrame([("M-1",)], "merchant_id string")).first()
+    assert (none.orders, none.charged, none.duplicates, none.idempotent) == (0, decimal.Decimal("0.0000"), 0, False)
+
+
+def test_purging_a_whole_day_removes_its_folder(spark, tmp_path):
+    from payledger.sources.ledger_store import write_orders
+
+    base = dt.datetime(2026, 4, 15, 16, tzinfo=dt.timezone.utc)
+    rows = [(i, f"PO_{i}", "M-A" if i < 3 else "M-B", decimal.Decimal("1"), "CAD", "INIT", None,
+             base + dt.timedelta(days=i // 3), base + dt.timedelta(days=i // 3)) for i in range(6)]
+    orders = spark.createDataFrame(rows, LEDGER)
+    out = str(tmp_path / "ledger")
+    write_orders(ledger.purge_merchants(orders, spark.createDataFrame([("M-A",)], "merchant_id string")), out)
+    days = sorted(p.name for p in (tmp_path / "ledger").iterdir() if p.name.startswith("business_date="))
+    assert days == ["business_date=2026-04-16"]
