@@ -67,21 +67,31 @@ def check_unique(orders: DataFrame) -> DataFrame:
     return repeated("id").unionByName(repeated("order_no"))
 
 
+def _key_pairs(df: DataFrame) -> DataFrame:
+    """(key_column, key_value) for the id and order_no of every row; null values dropped."""
+    pairs = F.explode(F.array(
+        F.struct(F.lit("id").alias("key_column"), F.col("id").cast("string").alias("key_value")),
+        F.struct(F.lit("order_no").alias("key_column"), F.col("order_no").alias("key_value")),
+    ))
+    return df.select(pairs.alias("k")).select("k.*").where(F.col("key_value").isNotNull())
+
+
 def check_unique_against(batch: DataFrame, ledger: DataFrame) -> DataFrame:
-    """id and order_no values of ``batch`` repeated in the batch or already in the ledger."""
-    def clashes(col: str) -> DataFrame:
-        in_batch = batch.groupBy(col).agg(F.count(F.lit(1)).alias("occurrences"))
-        in_ledger = ledger.select(col).join(batch.select(col), col, "left_semi").groupBy(col).agg(
-            F.count(F.lit(1)).alias("in_ledger")
-        )
-        both = in_batch.join(in_ledger, col, "left").select(
-            col, (F.col("occurrences") + F.coalesce(F.col("in_ledger"), F.lit(0))).alias("occurrences")
-        )
-        return both.where(F.col("occurrences") > 1).select(
-            F.lit(col).alias("key_column"), F.col(col).cast("string").alias("key_value"), "occurrences"
-        )
+    """id and order_no values of ``batch`` repeated in the batch or already in the ledger.
 
-    return clashes("id").unionByName(clashes("order_no"))
+    Both key columns travel as one (key_column, key_value) stream: the
+    ledger's keys are semi-joined with the batch's, then one aggregation
+    counts each value's rows on both sides.
+    """
+    mine = _key_pairs(batch)
+    theirs = _key_pairs(ledger).join(mine.distinct(), ["key_column", "key_value"], "left_semi")
+    both = mine.withColumn("_in_batch", F.lit(1)).unionByName(theirs.withColumn("_in_batch", F.lit(0)))
+    counted = both.groupBy("key_column", "key_value").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.max("_in_batch").alias("_mine")
+    )
+    return counted.where((F.col("_mine") == 1) & (F.col("occurrences") > 1)).select(
+        "key_column", "key_value", "occurrences"
+    )
 
 
 def lookup_orders(orders: DataFrame, keys: DataFrame, on: str = "order_no") -> DataFrame:

@@ -93,9 +93,13 @@ def append_orders(orders: DataFrame, root: str, batch_key: str, tz: str = LEDGER
     """Adds a batch to the ledger at ``root`` unless it breaks a row constraint or a key is repeated.
 
     Nothing is written when any problem is found. The check reads the ledger
-    without this batch's own folder, so rerunning a batch replaces it.
+    without this batch's own folder, so rerunning a batch replaces it. The
+    batch is checkpointed first: the checks and the write then read the same
+    materialized rows, so what is written is exactly what was checked, and
+    the batch is computed once.
     """
     spark = orders.sparkSession
+    orders = orders.checkpoint(eager=True)
     existing = read_ledger(spark, root, exclude_batch=batch_key) if ledger is None else ledger
     problems = batch_problems(orders, existing)
     if problems.isEmpty():
