@@ -30,8 +30,10 @@ def positions(df: DataFrame, order_cols: list[str], group_cols: list[str] | tupl
     checkpoint_dir(spark)
     group_cols = list(group_cols)
     keys = group_cols + list(order_cols)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    # Without an explicit count, adaptive execution may merge adjacent range
+    # partitions of a small input; merging neighbours keeps the order intact.
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    laid = ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
     tagged = laid.withColumn("_part", F.spark_partition_id()).withColumn(
         "_mono", F.monotonically_increasing_id()
     )
