@@ -25,11 +25,11 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    for key in ("spark.checkpoint.dir",):
-        value = spark.conf.get(key, None) or spark.sparkContext.getConf().get(key, None)
-        if value:
-            spark.sparkContext.setCheckpointDir(value)
-            return spark.sparkContext.getCheckpointDir()
+    key = "spark.checkpoint.dir"
+    value = spark.conf.get(key, None) or spark.sparkContext.getConf().get(key, None)
+    if value:
+        spark.sparkContext.setCheckpointDir(value)
+        return spark.sparkContext.getCheckpointDir()
     return None
 
 

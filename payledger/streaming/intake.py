@@ -87,6 +87,10 @@ class StreamSettings:
     secret: str = DEFAULT_SECRET
     tz: str = LEDGER_ZONE
 
+    def __post_init__(self) -> None:
+        if self.idempotent and self.base_store is None:
+            raise ValueError("idempotent intake needs the base idempotency store")
+
 
 def process_batch(batch: DataFrame, epoch_id: int, settings: StreamSettings) -> None:
     """The intake of one micro-batch; safe to run again for the same epoch."""
