@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from hashlib import sha256
 
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from payledger.llm import quality, toxicity
+from payledger.llm.chat_format import escaper, format_conversations, read_turns
+from payledger.llm.neighbours import nearest
 from payledger.llm.packing import pack_documents
+from payledger.llm.sharding import shard_documents
+from payledger.llm.substring_dedup import remove_repeats
 from payledger.llm.token_files import read_token_files, write_token_files
 from payledger.llm.tokens import vocabulary_path
 from payledger.session import run_folder
@@ -28,3 +38,72 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack_documents(docs, vocabulary_path(), window=4096, end_id=2, ids=False).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take every passage of 35 words or more that occurs in several places out of all documents; digest what stays."""
+    cleaned = remove_repeats(read(spark, tables_dir, "documents"), size=35)
+    words = F.regexp_replace(F.trim(F.translate("text", "\t\n\x0b\f\r", "     ")), " +", " ")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def _held_out(doc_id: str = "doc_id") -> Column:
+    """A fixed third of all documents, which no model learns from."""
+    return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for toxicity, with labels learned outside the held-out third."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read(spark, tables_dir, "labels").where(~_held_out()).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score(docs, toxicity.fit(docs, labels))
+    return scored.select(
+        "doc_id", _held_out().alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's quality, with labels learned outside the held-out third."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read(spark, tables_dir, "labels").where(~_held_out()).select("doc_id", F.col("quality").alias("label"))
+    score = quality.fit(docs, labels).score()
+    return quality.with_statistics(docs).select(
+        "doc_id", _held_out().alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations for training, then read turns and learned text back from the output and digest them."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plain = escaper()[1]
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                text = row["formatted"]
+                said = read_turns(text)
+                learned = "".join(plain(text[span["start"]:span["end"]]) for span in row["spans"])
+                whole = "".join(f"{role}\n{words}\n" for role, words in said)
+                rows.append((row["conv_id"], len(said), sha256(whole.encode()).hexdigest(), len(learned),
+                             sha256(learned.encode()).hexdigest(), len(text)))
+            columns = list(zip(*rows)) or [[]] * 6
+            kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+            names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+    return format_conversations(turns).mapInArrow(
+        digest,
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
+    )
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deal all documents to 16 shards of equally many rows, documents of the same text together."""
+    return shard_documents(read(spark, tables_dir, "documents"), shards=16)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)

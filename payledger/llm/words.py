@@ -19,8 +19,11 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _BACK = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
 
-_BLANK = np.zeros(256, bool)
-_BLANK[[0x20, *range(0x09, 0x0E)]] = True
+#: What lies between words: the ASCII blanks, or all of ASCII but its letters.
+BLANKS = np.zeros(256, bool)
+BLANKS[[0x20, *range(0x09, 0x0E)]] = True
+NO_LETTERS = np.arange(256) < 128
+NO_LETTERS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = False
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -66,6 +69,7 @@ class Block(NamedTuple):
     ends: np.ndarray
     counts: np.ndarray  # words in each text
     hashes: np.ndarray
+    values: np.ndarray  # what each byte counts for in hashes
 
     def edges(self) -> np.ndarray:
         """The number of the first word of each text, and the number of all words."""
@@ -93,11 +97,11 @@ def byte_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         first = last
 
 
-def word_blocks(column: pa.Array, lower: bool = False) -> Iterator[Block]:
-    """The words of every text; with ``lower``, A to Z hash as a to z."""
+def word_blocks(column: pa.Array, lower: bool = False, between: np.ndarray = BLANKS) -> Iterator[Block]:
+    """The words of every text; with ``lower``, A to Z hash as a to z. ``between`` has the bytes that are in no word."""
     table = _BYTE_LOWER if lower else _BYTE
     for first, data, bounds in byte_blocks(column):
-        word = ~_BLANK[data]
+        word = ~between[data]
         cut = np.zeros(len(data) + 1, bool)  # a text starts here
         cut[bounds] = True
         begin, finish = word.copy(), word.copy()
@@ -105,7 +109,8 @@ def word_blocks(column: pa.Array, lower: bool = False) -> Iterator[Block]:
         finish[:-1] &= ~word[1:] | cut[1:-1]
         starts, ends = np.flatnonzero(begin), np.flatnonzero(finish) + 1
         counts = np.diff(np.searchsorted(starts, bounds))
-        yield Block(first, data, bounds, starts, ends, counts, span_hashes(table[data], starts, ends))
+        values = table[data]
+        yield Block(first, data, bounds, starts, ends, counts, span_hashes(values, starts, ends), values)
 
 
 def gram_starts(counts: np.ndarray, size: int) -> np.ndarray:
