@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from payledger.llm import quality, toxicity
 from payledger.llm.chat_format import escaper, format_conversations, read_turns
+from payledger.llm.jaccard_join import similar_groups
 from payledger.llm.neighbours import nearest
 from payledger.llm.packing import pack_documents
 from payledger.llm.sharding import shard_documents
@@ -107,3 +108,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 vectors with the largest inner product for every twentieth vector."""
     vectors = read(spark, tables_dir, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose sets of four-word runs have a Jaccard similarity of 0.85 or more."""
+    return similar_groups(read(spark, tables_dir, "documents"), size=4, numerator=85, denominator=100)
