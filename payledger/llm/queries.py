@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from payledger.llm import quality, toxicity
 from payledger.llm.chat_format import escaper, format_conversations, read_turns
+from payledger.llm.decontamination import with_leaks
 from payledger.llm.jaccard_join import similar_groups
 from payledger.llm.neighbours import nearest
 from payledger.llm.packing import pack_documents
@@ -113,3 +114,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose sets of four-word runs have a Jaccard similarity of 0.85 or more."""
     return similar_groups(read(spark, tables_dir, "documents"), size=4, numerator=85, denominator=100)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark passage found in a document: its item, place and number of edits."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return with_leaks(docs, read(spark, tables_dir, "benchmark")).select("doc_id", F.inline("leaks"))
