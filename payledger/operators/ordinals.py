@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from payledger.session import checkpoint_dir
 
+#: Offsets (one for each partition and group that it holds) that a join may broadcast: some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
 
 def positions(df: DataFrame, order_cols: list[str], group_cols: list[str] | tuple = (),
               out: str = "position", partitions: int | None = None) -> DataFrame:
@@ -48,9 +51,12 @@ def positions(df: DataFrame, order_cols: list[str], group_cols: list[str] | tupl
         "_before",
         "_first",
     )
+    # Only a counted, small table of offsets is broadcast; then no full row is shuffled for it.
+    renamed = renamed.checkpoint()
     cond = [tagged["_part"] == renamed["_o_part"]] + [
         tagged[g].eqNullSafe(renamed[f"_o_{g}"]) for g in group_cols
     ]
-    joined = tagged.join(renamed, reduce(lambda a, b: a & b, cond))
+    small = renamed.count() <= BROADCAST_ROWS
+    joined = tagged.join(F.broadcast(renamed) if small else renamed, reduce(lambda a, b: a & b, cond))
     result = joined.withColumn(out, F.col("_before") + F.col("_mono") - F.col("_first") + F.lit(1))
     return result.drop("_part", "_mono", "_o_part", "_before", "_first", *[f"_o_{g}" for g in group_cols])
