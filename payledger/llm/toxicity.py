@@ -64,6 +64,15 @@ def _letters() -> np.ndarray:
 
 
 LETTERS = _letters()
+_SIGN = np.zeros(256, bool)
+_SIGN[[ord(c) for c in LOOKALIKES]] = True
+
+
+def _few(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that texts as Python strings need little memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
 
 
 def letter_counts(docs: DataFrame) -> np.ndarray:
@@ -71,7 +80,7 @@ def letter_counts(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_SIZE**3, np.int64)
-        for batch in batches:
+        for batch in _few(batches):
             parts = [b"  "]
             for text in batch.column("text").to_pylist():
                 if text:
@@ -141,7 +150,21 @@ class Restorer:
 
     def column(self, texts: pa.Array) -> pa.Array:
         """``restore`` for a whole column; a null text becomes an empty one."""
-        return pa.array([self.restore(text or "") for text in texts.to_pylist()], pa.large_string())
+        lower = [(text or "").lower() for text in texts.to_pylist()]
+        parts = [text.encode("latin-1", "replace") for text in lower]  # a byte for each character
+        flat = np.frombuffer(b"\n".join([*parts, bytes(8)]), np.uint8)
+        letter = LETTERS[flat] > 0
+        alone = letter.copy()
+        alone[1:] &= ~letter[:-1]
+        alone[:-1] &= ~letter[1:]
+        odd = _SIGN[flat[:-7]] & letter[1:-6]
+        odd |= letter[:-7] & (flat[:-7] == flat[1:-6]) & (flat[:-7] == flat[2:-5])
+        odd |= alone[:-7] & alone[2:-5] & alone[4:-3] & alone[6:-1]
+        ends = np.cumsum([len(part) + 1 for part in parts])
+        for text in np.unique(np.searchsorted(ends, np.flatnonzero(odd), "right")).tolist():
+            if text < len(lower):  # only these can hold a suspicious token
+                lower[text] = self.restore(lower[text])
+        return pa.array(lower, pa.large_string())
 
 
 def _features(block: Block) -> np.ndarray:
@@ -228,21 +251,18 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            restored = sent.value.column(batch.column("text"))
-            label, seen = batch.column("label").to_numpy(), ([], [])
-            for block in word_blocks(restored, between=NO_LETTERS):
+        for batch in _few(batches):
+            label, seen = batch.column("label").to_numpy(), ([np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)])
+            for block in word_blocks(sent.value.column(batch.column("text")), between=NO_LETTERS):
                 found, edges = _features(block), block.edges()
                 for text in range(len(block.counts)):
-                    seen[label[block.first + text]].append(np.unique(found[edges[text]:edges[text + 1]]))
-            sides = [np.unique(np.concatenate([np.zeros(0, np.uint64), *some]), return_counts=True) for some in seen]
-            for toxic, (feature, n) in enumerate(sides):
-                zero = np.zeros(len(n), np.int64)
-                total = len(seen[toxic])  # as feature 0, which every text counts for
+                    own = np.unique(found[edges[text]:edges[text + 1]])
+                    seen[label[block.first + text]].append(np.append(own[own != 0], np.uint64(0)))  # each text counts for 0
+            for toxic, some in enumerate(seen):
+                feature, n = np.unique(np.concatenate(some), return_counts=True)
+                both = (n, np.zeros(len(n), np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(feature[feature != 0], np.uint64(0)).view(np.int64)),
-                     *(pa.array(np.append(x[feature != 0], total if x is n else 0)) for x in ((n, zero) if toxic else (zero, n)))],
-                    ["feature", "toxic", "clean"],
+                    [pa.array(feature.view(np.int64)), pa.array(both[1 - toxic]), pa.array(both[toxic])], ["feature", "toxic", "clean"]
                 )
 
     counts = known.mapInArrow(count, "feature long, toxic long, clean long").groupBy("feature").agg(
@@ -266,7 +286,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     every = ToxicityModel(restorer, features, np.zeros(len(best)), 0.0)
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             found = [x.astype(np.int32) for x in every.found(sent.value.column(batch.column("text")))]
             cuts = np.searchsorted(found[0], np.arange(batch.num_rows + 1)).tolist()
             lists = [pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for x in found[1:]]
@@ -287,7 +307,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     kept = docs.drop("toxicity")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(sent.value.scores(batch.column("text")))], [*batch.schema.names, "toxicity"]
             )
