@@ -25,8 +25,8 @@ MAX_FRACTION_DIGITS = 4
 DECIMAL_TEXT = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 _MANTISSA = r"\A[+-]?([0-9]*)\.?([0-9]*)"
 _EXPONENT = r"[eE]([+-]?[0-9]+)\z"
-# Exponents beyond this magnitude cannot describe a ledger amount.
-_EXPONENT_LIMIT = 1_000_000
+# No text is long enough for its digits to make up for an exponent beyond this.
+_EXPONENT_LIMIT = 10**18
 
 
 def is_decimal_text(text: Column) -> Column:
@@ -39,8 +39,7 @@ def _exponent(text: Column) -> Column:
     digits = F.regexp_replace(raw, r"\A[+-]?0*", "")
     value = F.when(raw == "", F.lit(0)).otherwise(raw.try_cast("bigint"))
     negative = raw.startswith("-")
-    # Absurd exponents are clamped; they fail the digit limits either way.
-    huge = F.length(digits) > 12
+    huge = F.length(digits) > 18
     clamped = F.when(huge, F.when(negative, -_EXPONENT_LIMIT).otherwise(_EXPONENT_LIMIT))
     return F.least(F.greatest(F.coalesce(clamped, value), F.lit(-_EXPONENT_LIMIT)), F.lit(_EXPONENT_LIMIT))
 
@@ -74,22 +73,16 @@ def is_not_positive(text: Column) -> Column:
     return is_zero | text.startswith("-")
 
 
-def exact_amount(text: Column) -> Column:
-    """The exact ``decimal(19,4)`` value, or null when it would need rounding."""
-    fits = is_decimal_text(text) & ~too_many_digits(text)
-    return F.when(fits, text.try_cast(MONEY))
-
-
 def rounded_amount(text: Column) -> Column:
     """The value rounded half away from zero to 4 places, as the column stores it.
 
     Null when the text is not a number or the rounded value needs more than
-    15 integer digits.
+    15 integer digits. Digits and exponent are judged together, so ``1``
+    with a hundred zeros and ``e-100`` is one.
     """
-    _, _, is_zero = digit_counts(text)
-    exponent = _exponent(text)
-    tiny = exponent <= -100
-    huge = exponent >= 100
+    integer_digits, _, is_zero = digit_counts(text)
+    tiny = integer_digits < -MAX_FRACTION_DIGITS  # below 0.00001
+    huge = integer_digits > MAX_INTEGER_DIGITS
     wide = text.try_cast(TOTAL)
     in_range = wide.isNotNull() & (F.abs(wide) < F.lit(10**MAX_INTEGER_DIGITS).cast(TOTAL))
     return (

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BODY_SCHEMA = "merchantId string, amount string, currency string, _corrupt string"
+_BODY_SCHEMA = "body array<struct<merchantId:string,amount:string,currency:string>>, seal string, _corrupt string"
 _STRICT = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt",
@@ -27,9 +27,11 @@ _STRICT = {
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
 }
+# The letters of "amount", each plain or as a \u escape.
+_AMOUNT_KEY = "".join(rf"(?:{c}|\\u00{ord(c) >> 4}(?i:{ord(c) & 15:x}))" for c in "amount")
 # A bare JSON number as the value of "amount", quoted so its text survives.
 _BARE_AMOUNT = (
-    r'("amount"[ \t\r\n]*:[ \t\r\n]*)'
+    rf'("{_AMOUNT_KEY}"[ \t\r\n]*:[ \t\r\n]*)'
     r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
     r"(?=[ \t\r\n]*[,}])"
 )
@@ -38,9 +40,16 @@ _OBJECT_SHAPE = r"\A[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*\z"
 
 
 def parse_body(body: Column) -> Column:
-    """The strictly parsed body: a struct of merchantId, amount, currency and ``_corrupt``."""
+    """The strictly parsed body, as the one element of ``body`` if the text is one object and nothing else.
+
+    The parser ignores what follows the first complete value. So the body is
+    put into an array, and a seal that no body can contain, its own hash,
+    comes after: text behind the object either breaks the syntax, adds an
+    element, or leaves the seal unread.
+    """
     quoted = F.regexp_replace(body, _BARE_AMOUNT, '$1"$2"')
-    return F.from_json(quoted, _BODY_SCHEMA, _STRICT)
+    wrapped = F.concat(F.lit('{"body":['), quoted, F.lit('],"seal":"'), F.md5(body), F.lit('"}'))
+    return F.from_json(wrapped, _BODY_SCHEMA, _STRICT)
 
 
 def is_object_shaped(body: Column) -> Column:
@@ -54,8 +63,10 @@ def body_fields(body: Column, parsed: Column, shaped: Column) -> tuple[Column, C
     ``parsed`` and ``shaped`` should be columns already computed by
     ``parse_body`` and ``is_object_shaped``, so the body is parsed once per row.
     """
-    malformed = body.isNull() | ~shaped | parsed.isNull() | parsed["_corrupt"].isNotNull()
-    fields = [F.when(~malformed, parsed[name]) for name in ("merchantId", "amount", "currency")]
+    one = F.get(parsed["body"], F.lit(0))
+    sealed = F.coalesce((F.size(parsed["body"]) == 1) & (parsed["seal"] == F.md5(body)), F.lit(False))
+    malformed = body.isNull() | ~shaped | ~sealed | one.isNull() | parsed["_corrupt"].isNotNull()
+    fields = [F.when(~malformed, one[name]) for name in ("merchantId", "amount", "currency")]
     return fields[0], fields[1], fields[2], malformed
 
 

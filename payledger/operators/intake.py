@@ -115,26 +115,16 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return validate(decode(requests)).select(*VALIDATED_COLUMNS)
 
 
-def _input_is_split(df: DataFrame) -> bool:
-    """True when the input has at least as many partitions as the cluster has cores."""
-    return df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism
-
-
 def checked_attempts(requests: DataFrame) -> DataFrame:
     """Distinct requests, decoded and validated; the raw body is kept for rejected ones only.
 
-    When the input is split over all cores, as any large feed is, decoding
-    runs before the shuffle that drops redeliveries. That shuffle then moves
-    decoded fields instead of raw bodies of up to several kilobytes, and
-    decoding a redelivered copy twice costs only a little CPU. An input in
-    fewer splits than cores (a handful of files) is shuffled first, so that
-    the decoding is spread over all cores.
+    Decoding runs before the shuffle that drops redeliveries, so that shuffle
+    moves decoded fields instead of raw bodies of up to several kilobytes. A
+    feed in fewer files than the cluster has cores can be repartitioned by the
+    caller first.
     """
-    if _input_is_split(requests):
-        checked = validate(decode(requests))
-        return drop_redelivered(checked.withColumn("body", F.when(~F.col("valid"), F.col("body"))))
-    checked = validate(decode(drop_redelivered(requests)))
-    return checked.withColumn("body", F.when(~F.col("valid"), F.col("body")))
+    checked = validate(decode(requests))
+    return drop_redelivered(checked.withColumn("body", F.when(~F.col("valid"), F.col("body"))))
 
 
 def open_orders(accepted: DataFrame, clock: Column | None = None) -> DataFrame:

@@ -141,13 +141,13 @@ def retry_rate_by_merchant(spark: SparkSession, tables_dir: str) -> DataFrame:
                       (retries / F.col("requests")).cast("double").alias("retry_share"))
 
 
-def write_intake(result: intake.Intake, root: str, batch_key: str, ledger: DataFrame | None = None) -> bool:
-    """Quarantines rejects, then appends the orders if they pass the checks. True when written."""
+def write_intake(result: intake.Intake, root: str, batch_key: str, ledger: DataFrame | None = None) -> None:
+    """Quarantines rejects, then appends the orders; raises when they fail the ledger checks."""
     write_quarantine(result.rejects, f"{root}/quarantine", batch_key)
     appended = append_orders(result.orders, f"{root}/ledger", batch_key, LEDGER_ZONE, ledger)
     if not appended.written:
         appended.problems.write.mode("overwrite").parquet(f"{root}/problems/batch={batch_key}")
-    return appended.written
+        raise RuntimeError(f"batch {batch_key} failed the ledger checks; see {root}/problems")
 
 
 def create_orders_batch(spark: SparkSession, tables_dir: str, start_after: int = 0) -> DataFrame:
