@@ -186,18 +186,20 @@ def remove_repeats(docs: DataFrame, size: int = 35) -> DataFrame:
                 [*kept, "text", "n_words", "n_removed"],
             )
 
-    kept = [name for name in docs.columns if name not in ("text", "n_words", "n_removed")]
-    keyed = docs.select(
-        *(F.col(f"`{name}`") for name in kept), "text",
-        F.xxhash64(*(F.col(f"`{name}`") for name in kept if name == "doc_id"), F.coalesce("text", F.lit(""))).alias("_key"),
-    )
-    slim = keyed.select(F.col("_key").alias("key"), "text")
+    names = [name for name in docs.columns if name not in ("text", "n_words", "n_removed")]
+    kept = [f"c{number}" for number in range(len(names))]  # names that can't clash with the columns of the joins
+    renamed = docs.select(*(F.col(f"`{name}`").alias(short) for name, short in zip(names, kept)), "text")
+    keyed = renamed.withColumn("whole", F.xxhash64(
+        *(F.col(short) for name, short in zip(names, kept) if name == "doc_id"), F.coalesce("text", F.lit(""))
+    ))
+    slim = keyed.select(F.col("whole").alias("key"), "text")
     anchors = _places(slim.mapInArrow(seeds, _RECORDS))
-    around = keyed.join(anchors, keyed["_key"] == anchors["key"]).select("key", "text", "places")
+    around = keyed.join(anchors, keyed["whole"] == anchors["key"]).select("key", "text", "places")
     repeats = _places(around.mapInArrow(windows_of, _RECORDS))
-    marked = keyed.join(repeats, keyed["_key"] == repeats["key"], "left")
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*(f"`{name}`" for name in kept)).schema.fields]
-    cleaned = marked.select(*(keyed[f"`{name}`"] for name in kept), "text", "places").mapInArrow(
+    marked = keyed.join(repeats, keyed["whole"] == repeats["key"], "left")
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in renamed.schema.fields if f.name != "text"]
+    cleaned = marked.select(*kept, "text", "places").mapInArrow(
         cut, ", ".join([*fields, "text string", "n_words long", "n_removed long"])
     )
-    return cleaned.select(*(f"`{name}`" for name in docs.columns if name not in ("n_words", "n_removed")), "n_words", "n_removed")
+    back = dict(zip(names, kept)) | {"text": "text"}
+    return cleaned.select(*(F.col(back[name]).alias(name) for name in docs.columns if name in back), "n_words", "n_removed")
