@@ -141,7 +141,7 @@ def fit(docs: DataFrame, labels: DataFrame, trees: int = 12, depth: int = 3, pen
         .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(LABELLED)
     )
     known = with_statistics(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text"))
-    known = known.checkpoint()
+    known = known.repartition(8).checkpoint()  # LABELLED rows at most, read in every step of the fit
     counts = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     if len(counts) < 2:
         share = min(max(counts.get(1.0, 0) / max(1, sum(counts.values())), 1e-9), 1 - 1e-9) if counts else 0.5
