@@ -51,6 +51,11 @@ def _anchors(hashes: np.ndarray, windows: np.ndarray, size: int) -> tuple[np.nda
     return (least[windows] & np.uint64(0xFFFFFFFF)).astype(np.int64), seeds
 
 
+def _cuts(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each bucket begins among sorted hashes, and the end."""
+    return np.searchsorted(((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1))
+
+
 def _send(hashes: list, texts: list, places: list, buckets: int) -> Iterator[pa.RecordBatch]:
     """Records for the tasks that compare hashes; what already repeats in here travels as settled (hash 0)."""
     hashes, texts, places = (np.concatenate(x) for x in (hashes, texts, places))
@@ -59,7 +64,7 @@ def _send(hashes: list, texts: list, places: list, buckets: int) -> Iterator[pa.
     head = np.append(True, ~same)[:len(order)]
     settled = order[np.append(False, same)[:len(order)] | np.append(same, False)[:len(order)]]
     once = order[head]
-    cuts = np.searchsorted(((hashes[once] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1))
+    cuts = _cuts(hashes[once], buckets)
     shares = np.linspace(0, len(settled), buckets + 1).astype(int)
     out = {"bucket": [], "hashes": [], "texts": [], "places": []}
     for bucket in range(buckets):
@@ -76,39 +81,54 @@ def _send(hashes: list, texts: list, places: list, buckets: int) -> Iterator[pa.
     )
 
 
-def _repeated(table: pa.Table) -> pa.Table:
-    """The places of one bucket whose hash occurs more than once, by text."""
-    hashes, texts, places = (
-        np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        for name, kind in (("hashes", np.uint64), ("texts", np.int64), ("places", np.uint32))
-    )
-    order = np.argsort(hashes, kind="stable")
-    same = hashes[order[1:]] == hashes[order[:-1]]
-    twice = (hashes[order] == 0) | np.append(False, same)[:len(order)] | np.append(same, False)[:len(order)]
-    own = order[twice]
-    own = own[np.lexsort((places[own], texts[own]))]
-    texts, places = texts[own], places[own]
-    cuts = np.flatnonzero(np.append(True, texts[1:] != texts[:-1])[:len(texts)])
-    ends = [*cuts[1:].tolist(), len(texts)] if len(cuts) else []
-    return pa.table({
-        "key": pa.array(texts[cuts], pa.int64()),
-        "places": pa.array([places[a:b].tobytes() for a, b in zip(cuts.tolist(), ends)], pa.binary()),
-    })
-
-
-def _places(found: DataFrame) -> DataFrame:
+def _repeated(found: DataFrame, buckets: int) -> DataFrame:
+    """``places`` whose hash occurs more than once, packed into one row for each text (``key``)."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        hashes, texts, places = (
+            np.frombuffer(b"".join(table[name].to_pylist()), kind)
+            for name, kind in (("hashes", np.uint64), ("texts", np.uint64), ("places", np.uint32))
+        )
+        order = np.argsort(hashes, kind="stable")
+        same = hashes[order[1:]] == hashes[order[:-1]]
+        own = order[(hashes[order] == 0) | np.append(False, same)[:len(order)] | np.append(same, False)[:len(order)]]
+        texts, places = _by_text(texts[own], places[own])
+        cuts = _cuts(texts, buckets)
+        full = np.flatnonzero(np.diff(cuts))
+        pack = lambda values: pa.array([values[cuts[k]:cuts[k + 1]].tobytes() for k in full], pa.binary())
+        return pa.table({"bucket": pa.array(full, pa.int32()), "texts": pack(texts), "places": pack(places)})
+
+    def gather(table: pa.Table) -> pa.Table:
+        texts, places = _by_text(
+            np.frombuffer(b"".join(table["texts"].to_pylist()), np.uint64), np.frombuffer(b"".join(table["places"].to_pylist()), np.uint32)
+        )
+        cuts = np.flatnonzero(np.append(True, texts[1:] != texts[:-1])[:len(texts)])
+        ends = [*cuts[1:].tolist(), len(texts)]
+        return pa.table({
+            "key": pa.array(texts[cuts].view(np.int64)),
+            "places": pa.array([places[a:b].tobytes() for a, b in zip(cuts.tolist(), ends)], pa.binary()),
+        })
+
     return (
-        found.groupBy("bucket").applyInArrow(_repeated, "key long, places binary")
-        .groupBy("key").agg(F.collect_list("places").alias("places"))
+        found.groupBy("bucket").applyInArrow(compare, "bucket int, texts binary, places binary")
+        .groupBy("bucket").applyInArrow(gather, "key long, places binary")
     )
 
 
-def _flags(places: list[list[bytes] | None], edges: np.ndarray, total: int) -> np.ndarray:
+def _by_text(texts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs in order, each once: rows that are copies of each other name the same places."""
+    order = np.lexsort((places, texts))
+    texts, places = texts[order], places[order]
+    new = np.append(True, (texts[1:] != texts[:-1]) | (places[1:] != places[:-1]))[:len(texts)]
+    return texts[new], places[new]
+
+
+def _flags(places: list[bytes | None], edges: np.ndarray, total: int) -> np.ndarray:
     """Marks the words that ``places`` name in each text; edges: the number of each text's first word."""
     marked = np.zeros(total, bool)
     for text, some in enumerate(places):
         if some:
-            marked[edges[text] + np.frombuffer(b"".join(some), np.uint32).astype(np.int64)] = True
+            marked[edges[text] + np.frombuffer(some, np.uint32).astype(np.int64)] = True
     return marked
 
 
@@ -193,9 +213,9 @@ def remove_repeats(docs: DataFrame, size: int = 35) -> DataFrame:
         *(F.col(short) for name, short in zip(names, kept) if name == "doc_id"), F.coalesce("text", F.lit(""))
     ))
     slim = keyed.select(F.col("whole").alias("key"), "text")
-    anchors = _places(slim.mapInArrow(seeds, _RECORDS))
-    around = keyed.join(anchors, keyed["whole"] == anchors["key"]).select("key", "text", "places")
-    repeats = _places(around.mapInArrow(windows_of, _RECORDS))
+    anchors = _repeated(slim.mapInArrow(seeds, _RECORDS), buckets)
+    around = keyed.join(anchors, keyed["whole"] == anchors["key"])  # all columns, so that both joins share one shuffle of the texts
+    repeats = _repeated(around.mapInArrow(windows_of, _RECORDS), buckets)
     marked = keyed.join(repeats, keyed["whole"] == repeats["key"], "left")
     fields = [f"{f.name} {f.dataType.simpleString()}" for f in renamed.schema.fields if f.name != "text"]
     cleaned = marked.select(*kept, "text", "places").mapInArrow(
