@@ -34,6 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payledger.llm.batches import bound_batches
 from payledger.llm.components import components
 from payledger.llm.words import gram_starts, mix, span_hashes, word_blocks
 from payledger.session import checkpoint_dir
@@ -275,6 +276,7 @@ def similar_groups(docs: DataFrame, size: int = 5, numerator: int = 80, denomina
     for their sets of runs of ``size`` words.
     """
     checkpoint_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     share = numerator / denominator
     sketched = _sketched(docs, size, _bands(share) * ROWS).checkpoint()
     named = sketched.where("set is not null and doc_id is not null")

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payledger.llm.batches import bound_batches
 from payledger.llm.token_files import with_end
 from payledger.llm.tokens import encoder
 from payledger.operators.ordinals import positions
@@ -101,6 +102,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, window: int, end_id: int | None
             }
             yield pa.RecordBatch.from_pydict(out | ({"ids": pa.array(cuts, pa.binary())} if ids else {}))
 
+    bound_batches(docs.sparkSession)
     kinds = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * ids
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pieces, kinds)
 

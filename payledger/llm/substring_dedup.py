@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payledger.llm.batches import bound_batches
 from payledger.llm.words import gram_starts, span_hashes, word_blocks
 
 SEED = 8
@@ -138,6 +139,7 @@ def remove_repeats(docs: DataFrame, size: int = 35) -> DataFrame:
     Adds ``n_words`` (before) and ``n_removed``. What stays of a text keeps its
     own spacing.
     """
+    bound_batches(docs.sparkSession)
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payledger.llm.batches import bound_batches
 from payledger.llm.words import NO_LETTERS, Block, mix, span_hashes, word_blocks
 
 #: Letters that a character may stand for.
@@ -92,6 +93,7 @@ def letter_counts(docs: DataFrame) -> np.ndarray:
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["run", "n"])
 
+    bound_batches(docs.sparkSession)
     found = np.zeros(_SIZE**3)
     for row in docs.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).collect():
         found[row["run"]] = row["n"]  # at most _SIZE^3 rows, whatever the corpus
@@ -305,6 +307,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``toxicity``, from 0 to 1; a column of that name is replaced."""
     sent = docs.sparkSession.sparkContext.broadcast(model)  # bounded: the letter model and FEATURES weights
     kept = docs.drop("toxicity")
+    bound_batches(docs.sparkSession)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _few(batches):
