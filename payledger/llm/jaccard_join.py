@@ -41,8 +41,8 @@ from payledger.session import checkpoint_dir
 
 #: Minhash values in a band, and how often a pair at the threshold may share no band.
 ROWS, MISSED = 5, 1e-9
-#: Standard deviations by which minhash agreement may fall short of the threshold.
-SPREAD = 6.0
+#: Minhash values whose agreement is compared (a bit of each), and standard deviations by which it may fall short of the threshold.
+BITS, SPREAD = 128, 6.5
 #: N-grams of the sets in one part of a family, about.
 PART = 1 << 17
 
@@ -111,7 +111,8 @@ def _candidates(classes: DataFrame, share: float) -> DataFrame:
     bands = _bands(share)
     count = bands * ROWS
     agree = share + (1 - share) / 2  # lowest bits also agree by chance
-    least = int(count * agree - SPREAD * (count * agree * (1 - agree)) ** 0.5)
+    compared = min(count, BITS)
+    least = int(compared * agree - SPREAD * (compared * agree * (1 - agree)) ** 0.5)
     buckets = 2 * int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +121,7 @@ def _candidates(classes: DataFrame, share: float) -> DataFrame:
                 continue
             signs = np.frombuffer(b"".join(batch.column("signs").to_pylist()), np.uint32).reshape(-1, count)
             ids = batch.column("id").to_numpy()
-            bits = np.packbits((signs & 1).astype(np.uint8), axis=1)
+            bits = np.packbits((signs[:, :compared] & 1).astype(np.uint8), axis=1)
             keys = np.zeros((len(ids), bands), np.uint64)
             for k in range(ROWS):
                 keys = mix(keys * np.uint64(31) + signs[:, k::ROWS] + np.uint64(1))
@@ -143,7 +144,7 @@ def _candidates(classes: DataFrame, share: float) -> DataFrame:
         order = np.argsort(keys, kind="stable")
         starts = np.flatnonzero(np.append(True, keys[order[1:]] != keys[order[:-1]])[:len(order)])
         sizes = np.diff(starts, append=len(order))
-        far = count - least  # bits that may differ
+        far = compared - least  # bits that may differ
         pair = starts[sizes == 2]
         a, b = order[pair], order[pair + 1]
         near = np.bitwise_count(bits[a] ^ bits[b]).sum(1) <= far
