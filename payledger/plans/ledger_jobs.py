@@ -198,7 +198,7 @@ def delete_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = _orders(spark, tables_dir)
     keys = read_table(spark, tables_dir, "order_lookup")
     out = f"{run_folder(spark, 'delete_orders')}/ledger"
-    write_orders(ledger.delete_orders(orders, keys, on="id"), out, LEDGER_ZONE)
+    write_orders(ledger.delete_orders(orders, keys, on="id"), out, LEDGER_ZONE, regroup=True)
     return _read_written(spark, out)
 
 

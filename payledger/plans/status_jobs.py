@@ -41,7 +41,7 @@ def apply_status_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders, events = _inputs(spark, tables_dir)
     root = run_folder(spark, "apply_status_updates")
     status.rejected_status_events(orders, events).write.mode("overwrite").parquet(f"{root}/skipped")
-    write_orders(status.updated_ledger(orders, events), f"{root}/ledger", LEDGER_ZONE)
+    write_orders(status.updated_ledger(orders, events), f"{root}/ledger", LEDGER_ZONE, regroup=True)
     return spark.read.schema(LEDGER).parquet(f"{root}/ledger").select(*LEDGER_COLUMNS)
 
 
