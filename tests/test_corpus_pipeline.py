@@ -1,0 +1,24 @@
+"""The corpus pipeline on rows that repeat. All texts are made up for the tests."""
+
+from __future__ import annotations
+
+import random
+
+import corpus_pipeline
+
+
+def test_a_repeated_text_comes_out_once(spark, tmp_path):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(600)]
+    again, redelivered, no_id, alone = (" ".join(rng.sample(words, 80)) for _ in range(4))
+    rows = [(1, again), (1, again), (2, again), (3, redelivered), (3, redelivered), (None, no_id), (None, no_id),
+            (4, alone), (None, alone), (5, "short"), (5, "another text")]
+    tables = {
+        "documents": spark.createDataFrame([(n, text, len(text)) for n, text in rows], "doc_id long, text string, n_chars long"),
+        "labels": spark.createDataFrame([], "doc_id long, toxic int"),
+        "benchmark": spark.createDataFrame([], "item_id string, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    out = corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").collect()
+    assert sorted((r["doc_id"] or 0) for r in out) == [0, 1, 3, 4, 5, 5]
