@@ -110,7 +110,7 @@ def _candidates(classes: DataFrame, share: float) -> DataFrame:
     """Links (``a``, ``b``) that connect all classes which may be similar, few for each."""
     bands = _bands(share)
     count = bands * ROWS
-    agree = share + (1 - share) / 2  # lowest bits also agree by chance
+    agree = share + (1 - share) / 2  # bits also agree by chance
     compared = min(count, BITS)
     least = int(compared * agree - SPREAD * (compared * agree * (1 - agree)) ** 0.5)
     buckets = 2 * int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -121,7 +121,8 @@ def _candidates(classes: DataFrame, share: float) -> DataFrame:
                 continue
             signs = np.frombuffer(b"".join(batch.column("signs").to_pylist()), np.uint32).reshape(-1, count)
             ids = batch.column("id").to_numpy()
-            bits = np.packbits((signs[:, :compared] & 1).astype(np.uint8), axis=1)
+            mixed = mix(signs[:, :compared].astype(np.uint64))  # an n-gram's own lowest bit is the same under every hash
+            bits = np.packbits((mixed & np.uint64(1)).astype(np.uint8), axis=1)
             keys = np.zeros((len(ids), bands), np.uint64)
             for k in range(ROWS):
                 keys = mix(keys * np.uint64(31) + signs[:, k::ROWS] + np.uint64(1))
