@@ -47,9 +47,9 @@ PREFIXES = (3, 4, 5, 6)
 
 _SIGNS = "".join(map(re.escape, LOOKALIKES))
 _HIDDEN = re.compile(
-    rf"(?<![^\W_])[^\W\d_](?:[ .*_-][^\W\d_]){{3,}}(?![^\W_])"  # letters with blanks or dots between them
-    rf"|[{_SIGNS}]*[^\W\d_]+(?:[{_SIGNS}]+[^\W\d_]+)+"  # signs between letters
-    rf"|[{_SIGNS}]+[^\W\d_]{{2,}}"  # or before them
+    rf"(?<![^\W_])[^\W\d_](?:[ .*_-][^\W\d_]){{2,}}(?![^\W_])"  # letters with blanks or dots between them
+    rf"|(?<![^\W\d_])[^\W\d_]++[{_SIGNS}](?:[^\W\d_]|[{_SIGNS}])*+"  # signs between or after letters
+    rf"|[{_SIGNS}]+[^\W\d_](?:[^\W\d_]|[{_SIGNS}])++"  # or before them
 )
 _STRETCHED = re.compile(r"[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
 _RUNS = re.compile(r"(.)\1*")
@@ -125,7 +125,8 @@ class Restorer:
         for run in _RUNS.finditer(token):
             c, size = run[1], len(run[0])
             if c in LOOKALIKES:
-                columns += size * [[(x, SWAPPED) for x in LOOKALIKES[c]] + [("", STRAY)]]
+                stray = 0.0 if c == "!" and run.end() == len(token) else STRAY  # at the end it mostly is an exclamation mark
+                columns += size * [[(x, SWAPPED) for x in LOOKALIKES[c]] + [("", stray)]]
             elif c.isalpha():
                 columns.append([(c * k, 0.0) for k in ((1, 2) if size > 2 else (size,))])
             else:
@@ -159,9 +160,9 @@ class Restorer:
         alone = letter.copy()
         alone[1:] &= ~letter[:-1]
         alone[:-1] &= ~letter[1:]
-        odd = _SIGN[flat[:-7]] & letter[1:-6]
+        odd = (_SIGN[flat[:-7]] & letter[1:-6]) | (letter[:-7] & _SIGN[flat[1:-6]])
         odd |= letter[:-7] & (flat[:-7] == flat[1:-6]) & (flat[:-7] == flat[2:-5])
-        odd |= alone[:-7] & alone[2:-5] & alone[4:-3] & alone[6:-1]
+        odd |= alone[:-7] & alone[2:-5] & alone[4:-3]
         ends = np.cumsum([len(part) + 1 for part in parts])
         for text in np.unique(np.searchsorted(ends, np.flatnonzero(odd), "right")).tolist():
             if text < len(lower):  # only these can hold a suspicious token
