@@ -6,7 +6,8 @@ coordinates tell about the whole distance. Within a list the coordinates lie
 in column blocks: after each block a hypothesis test asks whether a candidate
 can still be among the best, given its partial distance, and most candidates
 are left after the first blocks. The few that stay are scored exactly, in
-double precision, on the vectors as they were given.
+double precision, on the vectors as they were given. A query that the test
+leaves with too few neighbours is searched again without it.
 
 Large lists are split into parts that are searched apart, so a vector that
 makes up a third of the table is no burden for one task.
@@ -179,6 +180,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     of = F.element_at(F.array(*(F.lit(int(n)) for n in parts)), F.col("list") + 1) if parts.max() > 1 else F.lit(1)
     dealt = index.withColumn("part", F.pmod(F.xxhash64("vec_id"), of).cast("int"))
     asked = source(queries).mapInArrow(probes, "list int, part int, query_id long, bar double, vector binary")
+    answer = "query_id long, vec_id long, score double"
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         unpack = lambda table: np.frombuffer(b"".join(table["vector"].to_pylist()), np.float64).reshape(-1, size)
@@ -192,8 +194,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         query, ids, score = (np.concatenate(x) for x in zip(*out))
         return pa.table({"query_id": pa.array(own[query], pa.int64()), "vec_id": pa.array(ids, pa.int64()), "score": pa.array(score)})
 
-    found = asked.groupBy("list", "part").cogroup(dealt.groupBy("list", "part")).applyInArrow(
-        search, "query_id long, vec_id long, score double"
-    )
+    searched = lambda some: some.groupBy("list", "part").cogroup(dealt.groupBy("list", "part")).applyInArrow(search, answer)
+    found = searched(asked).checkpoint()
+    full = found.groupBy("query_id").count().where(F.col("count") >= k).select("query_id")
+    again = asked.join(full, "query_id", "left_anti").withColumn("bar", F.lit(float("-inf"))).select(asked.columns)
+    found = found.join(full, "query_id", "left_semi").unionByName(searched(again))
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
