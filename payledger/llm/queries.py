@@ -13,8 +13,10 @@ from payledger.llm import quality, toxicity
 from payledger.llm.chat_format import escaper, format_conversations, read_turns
 from payledger.llm.decontamination import with_leaks
 from payledger.llm.jaccard_join import similar_groups
+from payledger.llm.license_scan import with_licenses
 from payledger.llm.neighbours import nearest
 from payledger.llm.packing import pack_documents
+from payledger.llm.ranked_search import rank_documents
 from payledger.llm.sharding import shard_documents
 from payledger.llm.substring_dedup import remove_repeats
 from payledger.llm.token_files import read_token_files, write_token_files
@@ -120,3 +122,22 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark passage found in a document: its item, place and number of edits."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     return with_leaks(docs, read(spark, tables_dir, "benchmark")).select("doc_id", F.inline("leaks"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence phrases and notices in every document: how many phrases, where, and all labels."""
+    found = with_licenses(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    phrases = F.filter("licenses", lambda one: one["phrase"])
+    starts = F.transform(phrases, lambda one: one["start"])
+    labels = lambda some: F.array_join(F.array_sort(F.array_distinct(F.transform(some, lambda one: one["label"]))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda one: one["share"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def documents_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return rank_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), k=10)

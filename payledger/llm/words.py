@@ -19,11 +19,13 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _BACK = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
 
-#: What lies between words: the ASCII blanks, or all of ASCII but its letters.
+#: What lies between words: the ASCII blanks, or all of ASCII but its letters (and digits).
 BLANKS = np.zeros(256, bool)
 BLANKS[[0x20, *range(0x09, 0x0E)]] = True
 NO_LETTERS = np.arange(256) < 128
 NO_LETTERS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = False
+NO_LETTERS_OR_DIGITS = NO_LETTERS.copy()
+NO_LETTERS_OR_DIGITS[ord("0"):ord("9") + 1] = False
 
 
 def mix(values: np.ndarray) -> np.ndarray:
