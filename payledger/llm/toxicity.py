@@ -12,7 +12,9 @@ far beyond chance (likelihood ratio test) enter a logistic regression with a
 lasso penalty.
 
 Defined results: a null or empty text gets the score of a text without any
-known feature; rows with a null doc_id are scored like others; without labels
+known feature; rows that repeat and rows with a null doc_id are scored like
+others; a text of any length is read whole, in time that grows with its length
+(a token beyond PART characters is decoded part by part); without labels
 of both kinds every text gets the share of toxic labels (0 without labels).
 """
 
@@ -49,10 +51,13 @@ _SIGNS = "".join(map(re.escape, LOOKALIKES))
 _HIDDEN = re.compile(
     rf"(?<![^\W_])[^\W\d_](?:[ .*_-][^\W\d_]){{2,}}(?![^\W_])"  # letters with blanks or dots between them
     rf"|(?<![^\W\d_])[^\W\d_]++[{_SIGNS}](?:[^\W\d_]|[{_SIGNS}])*+"  # signs between or after letters
-    rf"|[{_SIGNS}]+[^\W\d_](?:[^\W\d_]|[{_SIGNS}])++"  # or before them
+    rf"|(?<![{_SIGNS}])[{_SIGNS}]+[^\W\d_](?:[^\W\d_]|[{_SIGNS}])++"  # or before them
 )
-_STRETCHED = re.compile(r"[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
+_STRETCHED = re.compile(r"(?<![^\W\d_])[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
+_PLAIN = re.compile(r"(?:([^\W\d_])(?!\1\1))+")
 _RUNS = re.compile(r"(.)\1*")
+#: Characters of a token that are decoded at once; no word is longer, and a longer token takes several parts.
+PART = 256
 _SIZE = 60  # letters of ASCII and Latin-1 in lower case, and what stands between words
 
 
@@ -114,6 +119,9 @@ class Restorer:
 
     def token(self, token: str) -> str:
         """What was most likely meant by one suspicious token."""
+        if len(token) > PART:
+            parts = (token[at:at + PART] for at in range(0, len(token), PART))
+            return "".join(part if _PLAIN.fullmatch(part) else self.token(part) for part in parts)
         if token not in self.known:
             if len(self.known) >= 100_000:
                 self.known.clear()  # bounds memory; forgotten tokens are decoded again
