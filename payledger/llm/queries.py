@@ -47,7 +47,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Take every passage of 35 words or more that occurs in several places out of all documents; digest what stays."""
     cleaned = remove_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"), size=35)
-    words = F.regexp_replace(F.trim(F.translate("text", "\t\n\x0b\f\r", "     ")), " +", " ")
+    words = F.regexp_replace(F.trim(F.translate(F.coalesce("text", F.lit("")), "\t\n\x0b\f\r", "     ")), " +", " ")
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 

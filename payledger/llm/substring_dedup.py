@@ -18,7 +18,7 @@ texts and sends one record for each hash, however often it met it, so a
 passage that a third of all documents share is no burden for the task that
 receives its hash.
 
-Defined results: a null text has no words; texts shorter than a window are
+Defined results: a null text has no words and stays null; texts shorter than a window are
 never touched; a row that occurs twice is repeated as a whole; all columns stay
 as they are but for ``text``; an empty table gives an empty table.
 """
@@ -36,7 +36,7 @@ from payledger.llm.batches import bound_batches
 from payledger.llm.words import gram_starts, span_hashes, word_blocks
 
 SEED = 8
-_RECORDS = "bucket int, hashes binary, texts binary, places binary"
+_RECORDS = "bucket int, hashes binary, texts binary, places binary, ranks binary"
 
 
 def _anchors(hashes: np.ndarray, windows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,17 +57,32 @@ def _cuts(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return np.searchsorted(((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1))
 
 
-def _send(hashes: list, texts: list, places: list, buckets: int) -> Iterator[pa.RecordBatch]:
+def _marked(hashes: np.ndarray, texts: np.ndarray, places: np.ndarray, ranks: np.ndarray, spare: int
+            ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(order, first of its hash?, repeated?) of records, sorted by hash.
+
+    With ``spare`` the first place of each hash (by rank, text and place) is no
+    repeat, nor is one that overlaps it, less than ``spare`` words further on.
+    """
+    if not spare:
+        order = np.argsort(hashes, kind="stable")
+        same = hashes[order[1:]] == hashes[order[:-1]]
+        return order, np.append(True, ~same)[:len(order)], (np.append(False, same) | np.append(same, False))[:len(order)]
+    order = np.lexsort((places, texts, ranks, hashes))
+    head = np.append(True, hashes[order[1:]] != hashes[order[:-1]])[:len(order)]
+    first = order[np.flatnonzero(head)[np.cumsum(head) - 1]] if len(order) else order
+    near = (texts[order] == texts[first]) & (places[order].astype(np.int64) - places[first] < spare)
+    return order, near, ~near
+
+
+def _send(hashes: list, texts: list, places: list, ranks: list, buckets: int, spare: int = 0) -> Iterator[pa.RecordBatch]:
     """Records for the tasks that compare hashes; what already repeats in here travels as settled (hash 0)."""
-    hashes, texts, places = (np.concatenate(x) for x in (hashes, texts, places))
-    order = np.argsort(hashes, kind="stable")
-    same = hashes[order[1:]] == hashes[order[:-1]]
-    head = np.append(True, ~same)[:len(order)]
-    settled = order[np.append(False, same)[:len(order)] | np.append(same, False)[:len(order)]]
-    once = order[head]
+    hashes, texts, places, ranks = (np.concatenate(x) for x in (hashes, texts, places, ranks))
+    order, head, repeated = _marked(hashes, texts, places, ranks, spare)
+    settled, once = order[repeated], order[head]
     cuts = _cuts(hashes[once], buckets)
     shares = np.linspace(0, len(settled), buckets + 1).astype(int)
-    out = {"bucket": [], "hashes": [], "texts": [], "places": []}
+    out = {"bucket": [], "hashes": [], "texts": [], "places": [], "ranks": []}
     for bucket in range(buckets):
         own = np.concatenate([once[cuts[bucket]:cuts[bucket + 1]], settled[shares[bucket]:shares[bucket + 1]]])
         if len(own):
@@ -77,22 +92,22 @@ def _send(hashes: list, texts: list, places: list, buckets: int) -> Iterator[pa.
             out["hashes"].append(sent.tobytes())
             out["texts"].append(texts[own].tobytes())
             out["places"].append(places[own].astype(np.uint32).tobytes())
+            out["ranks"].append(ranks[own].tobytes() if spare else b"")
     yield pa.RecordBatch.from_arrays(
-        [pa.array(out["bucket"], pa.int32()), *(pa.array(out[k], pa.binary()) for k in ("hashes", "texts", "places"))], list(out)
+        [pa.array(out["bucket"], pa.int32()), *(pa.array(out[k], pa.binary()) for k in ("hashes", "texts", "places", "ranks"))], list(out)
     )
 
 
-def _repeated(found: DataFrame, buckets: int) -> DataFrame:
+def _repeated(found: DataFrame, buckets: int, spare: int = 0) -> DataFrame:
     """``places`` whose hash occurs more than once, packed into one row for each text (``key``)."""
 
     def compare(table: pa.Table) -> pa.Table:
-        hashes, texts, places = (
+        hashes, texts, places, ranks = (
             np.frombuffer(b"".join(table[name].to_pylist()), kind)
-            for name, kind in (("hashes", np.uint64), ("texts", np.uint64), ("places", np.uint32))
+            for name, kind in (("hashes", np.uint64), ("texts", np.uint64), ("places", np.uint32), ("ranks", np.int64))
         )
-        order = np.argsort(hashes, kind="stable")
-        same = hashes[order[1:]] == hashes[order[:-1]]
-        own = order[(hashes[order] == 0) | np.append(False, same)[:len(order)] | np.append(same, False)[:len(order)]]
+        order, _, repeated = _marked(hashes, texts, places, ranks, spare)
+        own = order[(hashes[order] == 0) | repeated]
         texts, places = _by_text(texts[own], places[own])
         cuts = _cuts(texts, buckets)
         full = np.flatnonzero(np.diff(cuts))
@@ -133,32 +148,39 @@ def _flags(places: list[bytes | None], edges: np.ndarray, total: int) -> np.ndar
     return marked
 
 
-def remove_repeats(docs: DataFrame, size: int = 35) -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = 35, keep_first: bool = False) -> DataFrame:
     """``docs`` with every word taken out of ``text`` that a repeated window of ``size`` words covers.
 
+    With ``keep_first`` a repeated window stays where it occurs first (by
+    doc_id, then place), and only the others go; so does what overlaps that
+    first place, so that a text which repeats itself keeps one round. Rows
+    equal in doc_id and text count as one text then.
+
     Adds ``n_words`` (before) and ``n_removed``. What stays of a text keeps its
     own spacing.
     """
+    spare = size if keep_first else 0
     bound_batches(docs.sparkSession)
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, found = batch.column("key").to_numpy(), ([], [], [])
+            keys, found = batch.column("key").to_numpy(), ([], [], [], [])
             for block in word_blocks(batch.column("text")):
                 windows = gram_starts(block.counts, size)
                 if len(windows):
                     anchors, hashes = _anchors(block.hashes, windows, size)
                     anchors = np.unique(anchors)
                     text = np.searchsorted(edges := block.edges(), anchors, "right") - 1
-                    for to, what in zip(found, (hashes[anchors], keys[block.first + text], anchors - edges[text])):
+                    for to, what in zip(found, (hashes[anchors], keys[block.first + text], anchors - edges[text], text)):
                         to.append(what)
             if found[0]:
                 yield from _send(*found, buckets)
 
     def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, places, found = batch.column("key").to_numpy(), batch.column("places").to_pylist(), ([], [], [])
+            keys, places, found = batch.column("key").to_numpy(), batch.column("places").to_pylist(), ([], [], [], [])
+            ranks = batch.column("rank").to_numpy()
             for block in word_blocks(batch.column("text")):
                 windows = gram_starts(block.counts, size)
                 if len(windows):
@@ -167,10 +189,10 @@ def remove_repeats(docs: DataFrame, size: int = 35) -> DataFrame:
                     windows = windows[seeded[_anchors(block.hashes, windows, size)[0]]]
                     text = np.searchsorted(edges, windows, "right") - 1
                     whole = span_hashes(block.hashes, windows, windows + size)
-                    for to, what in zip(found, (whole, keys[block.first + text], windows - edges[text])):
+                    for to, what in zip(found, (whole, keys[block.first + text], windows - edges[text], ranks[block.first + text])):
                         to.append(what)
             if found[0]:
-                yield from _send(*found, buckets)
+                yield from _send(*found, buckets, spare)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,7 +223,8 @@ def remove_repeats(docs: DataFrame, size: int = 35) -> DataFrame:
                     texts.append(b"".join([*left, data[at:b]]))
                 counts.append(block.counts)
                 removed.append(lost)
-            new = pa.array(texts, pa.binary()).cast(pa.string())
+            missing = batch.column("text").is_null().to_numpy(zero_copy_only=False)
+            new = pa.array(texts, pa.binary(), mask=missing).cast(pa.string())
             rest = [batch.column(name) for name in kept]
             yield pa.RecordBatch.from_arrays(
                 [*rest, new, *(pa.array(np.concatenate(x or [np.zeros(0, np.int64)]), pa.int64()) for x in (counts, removed))],
@@ -217,7 +240,8 @@ def remove_repeats(docs: DataFrame, size: int = 35) -> DataFrame:
     slim = keyed.select(F.col("whole").alias("key"), "text")
     anchors = _repeated(slim.mapInArrow(seeds, _RECORDS), buckets)
     around = keyed.join(anchors, keyed["whole"] == anchors["key"])  # all columns, so that both joins share one shuffle of the texts
-    repeats = _repeated(around.mapInArrow(windows_of, _RECORDS), buckets)
+    rank = F.coalesce(F.col(kept[names.index("doc_id")]).try_cast("long"), F.lit((1 << 63) - 1)) if keep_first and "doc_id" in names else F.lit(0)
+    repeats = _repeated(around.withColumn("rank", rank.cast("long")).mapInArrow(windows_of, _RECORDS), buckets, spare)
     marked = keyed.join(repeats, keyed["whole"] == repeats["key"], "left")
     fields = [f"{f.name} {f.dataType.simpleString()}" for f in renamed.schema.fields if f.name != "text"]
     cleaned = marked.select(*kept, "text", "places").mapInArrow(
