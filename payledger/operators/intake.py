@@ -22,7 +22,7 @@ from payledger.functions.amounts import (
     too_many_digits,
     with_amount_tests,
 )
-from payledger.functions.ids import DEFAULT_SECRET, assign_ids, order_no
+from payledger.functions.ids import assign_ids, order_no
 from payledger.functions.json import body_fields, is_object_shaped, parse_body, response_json
 from payledger.functions.text import is_blank, is_three_letters, utf16_length
 from payledger.schemas import INIT, LEDGER_COLUMNS, MONEY
@@ -148,7 +148,7 @@ def open_orders(accepted: DataFrame, clock: Column | None = None) -> DataFrame:
     )
 
 
-def number_orders(opened: DataFrame, start_after: int = 0, secret: str = DEFAULT_SECRET) -> DataFrame:
+def number_orders(opened: DataFrame, start_after: int = 0, secret: str | None = None) -> DataFrame:
     """Gives opened orders gap-free ids in arrival order and keyed order numbers; ledger columns only."""
     with_ids = assign_ids(opened, start_after, ("received_at", "request_id"))
     return with_ids.withColumn("order_no", order_no(F.col("request_id"), secret)).select(*LEDGER_COLUMNS)
@@ -209,7 +209,7 @@ def slim_attempts(attempts: DataFrame) -> DataFrame:
     return slim.checkpoint(eager=True)
 
 
-def create_orders(requests: DataFrame, secret: str = DEFAULT_SECRET, start_after: int = 0,
+def create_orders(requests: DataFrame, secret: str | None = None, start_after: int = 0,
                   idempotent: bool = False, store: DataFrame | None = None,
                   in_flight_seconds: float = 0.0) -> Intake:
     """Turns raw create requests into new orders.

@@ -10,6 +10,7 @@ small, so no list is assumed small up front.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 
 from payledger.functions.text import is_three_letters
 from payledger.functions.time import day_bounds, instant_range
+from payledger.operators.ordinals import positions
 from payledger.schemas import LEDGER_COLUMNS, STATUSES
+from payledger.session import checkpoint_dir
 
 # Declared column lengths, in characters.
 MAX_LENGTHS = {"order_no": 64, "merchant_id": 64, "currency": 3, "status": 16, "channel_ref": 64}
@@ -94,6 +97,50 @@ def check_unique_against(batch: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
+class Admission:
+    admitted: DataFrame
+    """Rows that the constrained table takes, unchanged."""
+    refused: DataFrame
+    """All others, with ``rules``: the codes of what they break."""
+
+
+def admit_orders(orders: DataFrame) -> Admission:
+    """Sort ledger rows as if they were inserted by ascending id into an empty table with all constraints.
+
+    A row is refused when it breaks a row constraint, or when an admitted row
+    already has its id or order number. A refused row blocks no other.
+
+    Rows with keys of their own are admitted at once. The few that share a key
+    are settled in rounds: a row that comes first for both its keys is
+    admitted, and refuses the others with one of them.
+    """
+    checkpoint_dir(orders.sparkSession)
+    judged = orders.select(*LEDGER_COLUMNS, broken_rules(orders).alias("rules"))
+    valid = judged.where(F.size("rules") == 0)
+    repeated = lambda key: valid.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col(key).alias("_key"))
+    ids, numbers = repeated("id"), repeated("order_no")
+    free = valid.join(ids, F.col("id") == F.col("_key"), "left_anti").join(numbers, F.col("order_no") == F.col("_key"), "left_anti")
+    with_id = valid.join(ids, F.col("id") == F.col("_key"), "left_semi")
+    with_number = valid.join(ids, F.col("id") == F.col("_key"), "left_anti").join(numbers, F.col("order_no") == F.col("_key"), "left_semi")
+    waiting = positions(with_id.unionByName(with_number), ["id", "order_no", "created_at", "merchant_id", "amount"], out="_turn").checkpoint()
+    admitted, refused = free, judged.where(F.size("rules") > 0)
+    while not waiting.isEmpty():
+        first = {key: waiting.groupBy(key).agg(F.min("_turn").alias(f"_{key}")) for key in ("id", "order_no")}
+        ranked = waiting.join(first["id"], "id").join(first["order_no"], "order_no")
+        taken = ranked.where("_turn = _id and _turn = _order_no").select(*waiting.columns).checkpoint()
+        clash = lambda key, code: F.when(F.col(f"_has_{key}").isNotNull(), F.lit(code))
+        left = waiting.join(taken.select("_turn"), "_turn", "left_anti")
+        for key in ("id", "order_no"):
+            left = left.join(taken.select(key, F.lit(True).alias(f"_has_{key}")), key, "left")
+        left = left.withColumn("rules", F.array_compact(F.array(clash("id", "id_repeated"), clash("order_no", "order_no_repeated")))).select(
+            *waiting.columns).checkpoint()
+        admitted = admitted.unionByName(taken.drop("_turn"))
+        refused = refused.unionByName(left.where(F.size("rules") > 0).drop("_turn"))
+        waiting = left.where(F.size("rules") == 0)
+    return Admission(admitted.select(*LEDGER_COLUMNS), refused)
+
+
 def lookup_orders(orders: DataFrame, keys: DataFrame, on: str = "order_no") -> DataFrame:
     """Ledger rows named by ``keys``, each once; ``on`` is 'order_no' or 'id' (keys' ``order_id``)."""
     key_col = {"order_no": "order_no", "id": "order_id"}[on]

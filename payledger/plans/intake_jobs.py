@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payledger.functions import amounts
-from payledger.functions.ids import DEFAULT_SECRET, assign_ids as _assign_ids
+from payledger.functions.ids import assign_ids as _assign_ids
 from payledger.functions.ids import assign_order_no as _assign_order_no
 from payledger.functions.time import business_date, seconds_between
 from payledger.operators import intake
@@ -58,7 +58,7 @@ def parse_amounts_round(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assign_order_no(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The public order number of every distinct request."""
     distinct = intake.drop_redelivered(_requests(spark, tables_dir)).select("request_id")
-    return _assign_order_no(distinct, DEFAULT_SECRET)
+    return _assign_order_no(distinct)
 
 
 def assign_ids(spark: SparkSession, tables_dir: str, start_after: int = 1000) -> DataFrame:
@@ -158,7 +158,7 @@ def create_orders_batch(spark: SparkSession, tables_dir: str, start_after: int =
     """
     requests = _requests(spark, tables_dir)
     root = run_folder(spark, "create_orders_batch")
-    result = intake.create_orders(requests, DEFAULT_SECRET, start_after)
+    result = intake.create_orders(requests, start_after=start_after)
     write_intake(result, root, "feed")
     return read_ledger(spark, f"{root}/ledger").select(*LEDGER_COLUMNS)
 

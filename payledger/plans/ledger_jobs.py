@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payledger.functions.ids import DEFAULT_SECRET
 from payledger.functions.time import assign_business_day as _assign_business_day
 from payledger.operators import intake, ledger
 from payledger.schemas import LEDGER, LEDGER_COLUMNS
@@ -133,11 +132,32 @@ def append_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     batches = f"{run_folder(spark, 'append_orders')}/ledger"
     last_id = orders.agg(F.max("id")).first()[0] or 0
     requests = read_table(spark, tables_dir, "payment_requests")
-    batch = intake.create_orders(requests, DEFAULT_SECRET, int(last_id)).orders
+    batch = intake.create_orders(requests, start_after=int(last_id)).orders
     _append_orders(batch, batches, "feed", LEDGER_ZONE, ledger=orders)
     return orders.unionByName(read_ledger(spark, batches))
 
 
+def import_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load a damaged ledger into a clean one: the rows that the constrained table would take, by ascending id.
+
+    The clean ledger and the refused rows, with the rules they break, go to a new folder.
+    """
+    admission = ledger.admit_orders(_orders(spark, tables_dir))
+    root = run_folder(spark, "import_ledger")
+    admission.refused.write.parquet(f"{root}/refused")
+    write_orders(admission.admitted, f"{root}/ledger", LEDGER_ZONE, regroup=True)
+    return _read_written(spark, f"{root}/ledger")
+
+
+IMPORT_LEDGER_SQL = """
+WITH broken AS (""" + CHECK_CONSTRAINTS_SQL + f"""), valid AS (
+  SELECT *, row_number() OVER (PARTITION BY order_no ORDER BY id) AS turn
+  FROM payment_order WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM broken WHERE id IS NOT NULL)
+)
+SELECT {_FULL_ROW} FROM valid WHERE turn = 1
+"""
+
+
 def purge_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger without the listed merchants' orders, written to a new folder."""
     orders = _orders(spark, tables_dir)

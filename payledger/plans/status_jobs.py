@@ -36,13 +36,29 @@ def rejected_status_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status.rejected_status_events(orders, events)
 
 
+def update_ledger(orders: DataFrame, events: DataFrame, out: str, handled: DataFrame | None = None) -> DataFrame:
+    """Apply the events that no earlier run on this ledger handled, and write what comes of it under ``out``.
+
+    ``out/ledger`` has the new ledger, by business day; ``out/skipped`` each
+    event that could not be applied, with the reason; ``out/handled`` the ids of
+    all events handled so far. Pass the last as ``handled`` to the next run:
+    whatever became of an event, it is never tried again, even if the order's
+    new state would allow it.
+    """
+    spark = orders.sparkSession
+    if handled is not None:
+        events = events.join(handled.select("event_id"), "event_id", "left_anti").checkpoint()
+    status.rejected_status_events(orders, events).write.parquet(f"{out}/skipped")
+    ids = events.select("event_id")
+    (ids if handled is None else ids.unionByName(handled.select("event_id"))).distinct().write.parquet(f"{out}/handled")
+    write_orders(status.updated_ledger(orders, events), f"{out}/ledger", LEDGER_ZONE, regroup=True)
+    return spark.read.schema(LEDGER).parquet(f"{out}/ledger").select(*LEDGER_COLUMNS)
+
+
 def apply_status_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Applies the event feed, writes the new ledger and the skipped-event report to new folders."""
+    """The first run on a ledger: applies the whole event feed and writes the new ledger to a new folder."""
     orders, events = _inputs(spark, tables_dir)
-    root = run_folder(spark, "apply_status_updates")
-    status.rejected_status_events(orders, events).write.mode("overwrite").parquet(f"{root}/skipped")
-    write_orders(status.updated_ledger(orders, events), f"{root}/ledger", LEDGER_ZONE, regroup=True)
-    return spark.read.schema(LEDGER).parquet(f"{root}/ledger").select(*LEDGER_COLUMNS)
+    return update_ledger(orders, events, run_folder(spark, "apply_status_updates"))
 
 
 def order_lifecycle_durations(spark: SparkSession, tables_dir: str) -> DataFrame:

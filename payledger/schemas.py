@@ -89,6 +89,17 @@ STATUS_EVENTS = T.StructType(
     ]
 )
 
+REFUND_EVENTS = T.StructType(
+    [
+        T.StructField("refund_id", T.LongType()),
+        T.StructField("order_no", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("amount", MONEY),
+        T.StructField("currency", T.StringType()),
+        T.StructField("refunded_at", T.TimestampType()),
+    ]
+)
+
 REQUEST_LOG = T.StructType(
     [
         T.StructField("sample_id", T.LongType()),
@@ -137,6 +148,7 @@ TABLES = {
     "idempotency_record": STORE,
     "channel_statement": STATEMENT_RAW,
     "status_event": STATUS_EVENTS,
+    "refund_event": REFUND_EVENTS,
     "request_log": REQUEST_LOG,
     "order_lookup": ORDER_LOOKUP,
     "merchant_purge": MERCHANT_PURGE,

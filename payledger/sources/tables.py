@@ -8,10 +8,17 @@ asks for.
 
 from __future__ import annotations
 
-from urllib.parse import urlparse
+import json
+import re
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from payledger.schemas import LEDGER, TABLES
 
@@ -29,24 +36,40 @@ class SchemaDrift(ValueError):
     """The stored ledger schema differs from the fixed nine-column layout."""
 
 
-def _partition_columns(df: DataFrame, root: str) -> set[str]:
-    root_path = urlparse(root).path.rstrip("/")
-    names: set[str] = set()
-    for f in df.inputFiles():
-        rel = urlparse(f).path
-        if rel.startswith(root_path):
-            rel = rel[len(root_path):]
-        for part in rel.strip("/").split("/")[:-1]:
-            if "=" in part:
-                names.add(part.split("=", 1)[0])
-    return names
+def _field(name: str, kind: pa.DataType, physical: str) -> T.StructField:
+    """A file's column as Spark reads it; timestamps stored as INT96 are instants although Arrow shows no zone."""
+    local = pa.types.is_timestamp(kind) and kind.tz is None and physical != "INT96"
+    return T.StructField(name, T.TimestampNTZType() if local else from_arrow_type(kind))
 
 
-def stored_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The files' own schema, without partition columns."""
-    raw = spark.read.parquet(path)
-    parts = _partition_columns(raw, path)
-    return T.StructType([f for f in raw.schema.fields if f.name not in parts])
+def stored_schemas(spark: SparkSession, path: str) -> list[tuple[str, T.StructType]]:
+    """(one file, its columns) for each different schema among the Parquet files under ``path``.
+
+    Every file's footer is read, in tasks; only the different schemas come
+    back. Partition columns are in folder names, not in files.
+    """
+    files = (
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+        .load(path).select("path")  # the content is not read
+    )
+
+    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for name in batch.column("path").to_pylist():
+                system, inner = FileSystem.from_uri(re.sub("^file:/*", "file:///", name))
+                with system.open_input_file(inner) as source:
+                    file = ParquetFile(source)
+                    columns = [
+                        _field(own.name, own.type, next((c.physical_type for c in map(file.schema.column, range(len(file.schema)))
+                                                         if c.path == own.name), ""))
+                        for own in file.schema_arrow
+                    ]
+                    found.append(T.StructType(columns).json())
+            yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(found, pa.string())], ["path", "columns"])
+
+    different = files.mapInArrow(footers, "path string, columns string").groupBy("columns").agg(F.min("path").alias("path"))
+    return [(row["path"], T.StructType.fromJson(json.loads(row["columns"]))) for row in different.orderBy("path").collect()]
 
 
 def schema_drift(stored: T.StructType, expected: T.StructType = LEDGER) -> list[str]:
@@ -63,8 +86,9 @@ def schema_drift(stored: T.StructType, expected: T.StructType = LEDGER) -> list[
 
 
 def scan_orders(spark: SparkSession, path: str) -> DataFrame:
-    """The ledger at ``path``, after checking its stored schema; raises ``SchemaDrift`` on any drift."""
-    problems = schema_drift(stored_schema(spark, path))
-    if problems:
-        raise SchemaDrift("; ".join(problems))
+    """The ledger at ``path``, after checking the schema of each of its files; raises ``SchemaDrift`` on any drift."""
+    found = stored_schemas(spark, path)
+    problems = [f"{file}: {problem}" for file, stored in found for problem in schema_drift(stored)]
+    if problems or not found:
+        raise SchemaDrift("; ".join(problems) or f"no Parquet files under {path}")
     return spark.read.schema(LEDGER).parquet(path).select(*[f.name for f in LEDGER.fields])

@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payledger.functions.ids import DEFAULT_SECRET
 from payledger.functions.time import business_date
 from payledger.operators import idempotency, intake
 from payledger.schemas import REQUESTS, STORE_COLUMNS
@@ -84,7 +83,7 @@ class StreamSettings:
     """Folder holding ledger, quarantine, seen, store, commits and checkpoint."""
     idempotent: bool = False
     base_store: DataFrame | None = None
-    secret: str = DEFAULT_SECRET
+    secret: str | None = None
     tz: str = LEDGER_ZONE
 
     def __post_init__(self) -> None:

@@ -11,7 +11,7 @@ import duckdb
 
 TABLE_NAMES = (
     "payment_requests", "payment_order", "idempotency_record", "channel_statement",
-    "status_event", "request_log", "order_lookup", "merchant_purge",
+    "status_event", "refund_event", "request_log", "order_lookup", "merchant_purge",
 )
 
 

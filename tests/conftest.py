@@ -14,6 +14,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+os.environ.setdefault("PAYLEDGER_ORDER_NUMBER_KEY", "made up for the tests")
+
+
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:

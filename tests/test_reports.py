@@ -182,7 +182,10 @@ def test_startup_check_fails_on_drift(spark, tables):
     orders.select(*[c for c in orders.columns if c != "channel_ref"], "channel_ref").write.parquet(f"{folder}/moved")
     orders.withColumn("amount", F.col("amount").cast("double")).write.parquet(f"{folder}/retyped")
     orders.write.partitionBy("currency").parquet(f"{folder}/partitioned")
-    for bad in ("moved", "retyped"):
+    for mixed, part in (("lacking", orders.drop("merchant_id")), ("lacking-first", orders)):  # one drifted file among good ones
+        part.coalesce(1).write.parquet(f"{folder}/{mixed}")
+        (orders if mixed == "lacking" else orders.drop("channel_ref")).coalesce(1).write.mode("append").parquet(f"{folder}/{mixed}")
+    for bad in ("moved", "retyped", "lacking", "lacking-first"):
         with pytest.raises(SchemaDrift):
             scan_orders(spark, f"{folder}/{bad}")
     with pytest.raises(SchemaDrift):

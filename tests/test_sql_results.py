@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from payledger.plans import audit_jobs, ledger_jobs, reconciliation_jobs
+from payledger.plans import audit_jobs, charge_jobs, ledger_jobs, reconciliation_jobs
 from tests.compare import assert_same, duck_rows, spark_rows
 
 CASES = [
@@ -34,6 +34,10 @@ CASES = [
     (ledger_jobs.compact_ledger, ledger_jobs.LEDGER_ROWS_SQL),
     (ledger_jobs.ledger_startup_check, ledger_jobs.LEDGER_ROWS_SQL),
     (reconciliation_jobs.shared_channel_refs, reconciliation_jobs.SHARED_CHANNEL_REFS_SQL),
+    (charge_jobs.suspected_duplicate_charges, charge_jobs.SUSPECTED_DUPLICATE_CHARGES_SQL),
+    (charge_jobs.merchant_payout_statement, charge_jobs.MERCHANT_PAYOUT_STATEMENT_SQL),
+    (charge_jobs.over_refunded_orders, charge_jobs.OVER_REFUNDED_ORDERS_SQL),
+    (ledger_jobs.import_ledger, ledger_jobs.IMPORT_LEDGER_SQL),
 ]
 
 
