@@ -178,24 +178,35 @@ def plan_edits(faults: DataFrame) -> DataFrame:
     )
     counts = ["blank", "duplicate", "truncated", "illegal"]
 
+    def table(batch: pa.RecordBatch, ids: list, chunks: list, edits: list, numbers: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids, batch.schema.field("conv_id").type), pa.array(chunks, pa.int64()), pa.array(edits, pa.list_(pa.string())),
+             *(pa.array(column, pa.int64()) for column in zip(*numbers))], ["conv_id", "chunk", "edits", "cost", *counts],
+        )
+
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         legal = np.zeros((4, 4), bool)
         for pair in ("su", "ua", "au"):
             legal[_INITIALS.index(pair[0]), _INITIALS.index(pair[1])] = True
         for batch in batches:
-            for conv, text in zip(batch.column("conv_id"), batch.column("symbols").to_pylist()):
-                fault, role = np.divmod(np.frombuffer(text.encode(), np.uint8) - ord("A"), 4)
-                cost, written = cheapest_edits(text.encode())
-                edits = re.findall(r"[ua]*[DKUA](?:[ua]+\Z)?", written)
-                numbers = [*np.bincount(fault, minlength=4)[1:].tolist(), int((~legal[role[:-1], role[1:]]).sum())]
-                parts = range(0, len(edits), CHUNK)
-                rest = [None] * (len(parts) - 1)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([conv.as_py()] * len(parts), batch.schema.field("conv_id").type), pa.array(range(len(parts)), pa.int64()),
-                     pa.array([edits[at:at + CHUNK] for at in parts], pa.list_(pa.string())),
-                     *(pa.array([n, *rest], pa.int64()) for n in (cost, *numbers))],
-                    ["conv_id", "chunk", "edits", "cost", *counts],
-                )
+            ids, chunks, edits, numbers, size = [], [], [], [], 0
+            for conv, text in zip(batch.column("conv_id").to_pylist(), batch.column("symbols").to_pylist()):
+                symbols = text.encode()
+                fault, role = np.divmod(np.frombuffer(symbols, np.uint8) - ord("A"), 4)
+                cost, written = cheapest_edits(symbols)
+                own = re.findall(r"[ua]*[DKUA](?:[ua]+\Z)?", written)
+                found = (cost, *np.bincount(fault, minlength=4)[1:].tolist(), int((~legal[role[:-1], role[1:]]).sum()))
+                for chunk, at in enumerate(range(0, len(own), CHUNK)):
+                    ids.append(conv)
+                    chunks.append(chunk)
+                    edits.append(own[at:at + CHUNK])
+                    numbers.append((None,) * 5 if chunk else found)
+                size += len(own)
+                if size > 64 * CHUNK:
+                    yield table(batch, ids, chunks, edits, numbers)
+                    ids, chunks, edits, numbers, size = [], [], [], [], 0
+            if ids:
+                yield table(batch, ids, chunks, edits, numbers)
 
     kind = faults.schema["conv_id"].dataType.simpleString()
     return packed.mapInArrow(solve, f"conv_id {kind}, chunk long, edits array<string>, cost long, {', '.join(f'{n} long' for n in counts)}")
