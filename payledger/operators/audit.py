@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions.time import business_date
+from payledger.operators.ordinals import positions
 from payledger.operators.quantiles import exact_percentiles, join_on_groups
 from payledger.schemas import SUCCESS, TOTAL
 
@@ -153,6 +154,20 @@ def load_test_report(log: DataFrame, by: list[str] | tuple = ("run_id", "phase")
     )
 
 
+def compare_runs(log: DataFrame) -> DataFrame:
+    """Each run's herd phase beside that of the run before it, by (earliest sample, run_id); ratios above 1 mean slower."""
+    herd = log.where(F.col("phase") == "herd")
+    figures = load_test_report(herd).select("run_id", "requests", "created", "failed", "median_ms", "p99_ms")
+    started = herd.groupBy("run_id").agg(F.min("sent_at").alias("started_at"))
+    runs = positions(join_on_groups(figures, started, ["run_id"]), ["started_at", "run_id"], out="turn")
+    before = runs.select((F.col("turn") + 1).alias("turn"), F.col("run_id").alias("previous_run_id"), *(
+        F.col(name).alias(f"previous_{name}") for name in ("created", "failed", "median_ms", "p99_ms")))
+    ratio = lambda name: F.try_divide(F.col(name), F.col(f"previous_{name}"))
+    return runs.join(before, "turn", "left").drop("turn").select(
+        "run_id", "started_at", "requests", "created", "failed", "median_ms", "p99_ms", *before.columns[1:],
+        ratio("median_ms").alias("median_ratio"), ratio("p99_ms").alias("p99_ratio"))
+
+
 def payment_audit(orders: DataFrame) -> DataFrame:
     """charge_audit plus duplicates and idempotent, as the load-test verdict prints them."""
     audit = charge_audit(orders)

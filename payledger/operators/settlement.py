@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payledger.functions.time import business_date
+from payledger.operators.ordinals import positions
 from payledger.schemas import LEDGER_COLUMNS, PROCESSING, SUCCESS, TOTAL
 
 
@@ -39,6 +40,63 @@ def complete_orders(orders: DataFrame, completed: DataFrame) -> DataFrame:
     ).select(*LEDGER_COLUMNS)
 
 
+def allocate_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each successful order and each statement line once: PAID pairs, UNPAID orders and SURPLUS lines.
+
+    Orders and lines of one reference, currency and amount are paired in order
+    of time, the first with the first. Both sides are numbered over many tasks
+    and meet on that number too, so no reference is too large for one task.
+    """
+    together = ["channel_ref", "currency", "amount"]
+    order = orders.where(F.col("status") == SUCCESS).select(*together, "id", "order_no", "merchant_id", "created_at")
+    line = lines.select(*together, "line_id", "channel", "settled_at")
+    keyed = lambda rows, by: positions(rows.where("channel_ref is not null"), by, together, out="turn")
+    paired = keyed(order, ["created_at", "id"]).withColumn("has_order", F.lit(True)).join(
+        keyed(line, ["settled_at", "line_id"]).withColumn("has_line", F.lit(True)), [*together, "turn"], "full_outer")
+    loose = order.where("channel_ref is null").withColumn("has_order", F.lit(True)).unionByName(
+        line.where("channel_ref is null").withColumn("has_line", F.lit(True)), allowMissingColumns=True)
+    kind = F.when(F.col("has_line").isNull(), "UNPAID").when(F.col("has_order").isNull(), "SURPLUS").otherwise("PAID")
+    return paired.unionByName(loose, allowMissingColumns=True).select(
+        kind.alias("class"), "id", "order_no", "merchant_id", "line_id", "channel", "settled_at", *together)
+
+
+def matched_entries(payouts: DataFrame, entries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every entry of a known payout, once: ``payout_id``, ``line_id``, ``fee``, ``gross`` (null unless matched) and ``repeated``.
+
+    An entry is matched when its line is a good one in the payout's currency;
+    it is repeated when another entry, of any payout, names the same line.
+    """
+    distinct = entries.dropDuplicates(["entry_id"])
+    again = distinct.where("line_id is not null").groupBy("line_id").agg((F.count("*") > 1).alias("repeated"))
+    named = again.join(lines.select("line_id", F.col("amount").alias("gross"), F.col("currency").alias("settled_in")), "line_id", "left")
+    known = payouts.dropDuplicates(["payout_id"]).select("payout_id", "currency")
+    return distinct.join(known, "payout_id").join(named, "line_id", "left").select(
+        "payout_id", "line_id", "fee", F.when(F.col("currency") == F.col("settled_in"), F.col("gross")).alias("gross"), "repeated")
+
+
+def payout_differences(payouts: DataFrame, matched: DataFrame) -> DataFrame:
+    """Per payout: what its lines come to less fees, against what was paid."""
+    total = lambda column: F.coalesce(F.col(column), F.lit(0)).cast(TOTAL)
+    count = lambda column: F.coalesce(F.col(column), F.lit(0)).cast("long").alias(column)
+    sums = matched.groupBy("payout_id").agg(
+        F.count("*").alias("entries"), F.count_if(F.col("line_id").isNotNull() & F.col("gross").isNull()).alias("unmatched_lines"),
+        F.count_if("repeated").alias("repeated_lines"), F.sum("gross").alias("gross"), F.sum("fee").alias("fees"))
+    return payouts.dropDuplicates(["payout_id"]).join(sums, "payout_id", "left").select(
+        "payout_id", "channel", "currency", "paid_at", count("entries"), count("unmatched_lines"), count("repeated_lines"),
+        total("gross").alias("gross"), total("fees").alias("fees"), F.col("amount").alias("paid"),
+        (F.col("amount") - (total("gross") - total("fees"))).cast(TOTAL).alias("difference"))
+
+
+def net_settlements(allocated: DataFrame, matched: DataFrame) -> DataFrame:
+    """Per merchant, channel and currency: settled money of paid orders, fees kept by the channels, and what was left."""
+    fees = matched.where("gross is not null").groupBy("line_id").agg(F.sum("fee").cast(TOTAL).alias("fee"), F.lit(True).alias("paid_out"))
+    none = F.lit(0).cast(TOTAL)
+    return allocated.where(F.col("class") == "PAID").join(fees, "line_id", "left").groupBy("merchant_id", "channel", "currency").agg(
+        F.count("*").alias("lines"), F.sum("amount").cast(TOTAL).alias("settled"), F.coalesce(F.sum("fee").cast(TOTAL), none).alias("fees"),
+        F.count_if(F.col("paid_out").isNull()).alias("awaiting_payout"),
+    ).select("merchant_id", "channel", "currency", "lines", "settled", "fees", (F.col("settled") - F.col("fees")).cast(TOTAL).alias("net"), "awaiting_payout")
+
+
 def settlement_history(orders: DataFrame, lines: DataFrame, tz: str = "UTC") -> DataFrame:
     """One row for each order and statement line with its reference; ``orders_sharing`` counts the orders that carry it."""
     keyed = orders.where("channel_ref is not null").select("id", "order_no", "channel_ref")

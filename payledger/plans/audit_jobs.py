@@ -153,6 +153,26 @@ FROM request_log GROUP BY run_id, phase
 """
 
 
+def compare_load_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each load-test run compared with the run before it."""
+    return audit.compare_runs(_log(spark, tables_dir))
+
+
+COMPARE_LOAD_TESTS_SQL = """
+WITH runs AS (
+  SELECT run_id, min(sent_at) AT TIME ZONE 'UTC' AS started_at, count(*)::BIGINT AS requests,
+         count(*) FILTER (WHERE http_status = 201)::BIGINT AS created,
+         count(*) FILTER (WHERE http_status < 200 OR http_status > 399)::BIGINT AS failed,
+         quantile_cont(duration_ms, 0.5) AS median_ms, quantile_cont(duration_ms, 0.99) AS p99_ms
+  FROM request_log WHERE phase = 'herd' GROUP BY run_id
+)
+SELECT *, lag(run_id) OVER runs AS previous_run_id, lag(created) OVER runs AS previous_created, lag(failed) OVER runs AS previous_failed,
+       lag(median_ms) OVER runs AS previous_median_ms, lag(p99_ms) OVER runs AS previous_p99_ms,
+       median_ms / nullif(lag(median_ms) OVER runs, 0) AS median_ratio, p99_ms / nullif(lag(p99_ms) OVER runs, 0) AS p99_ratio
+FROM runs WINDOW runs AS (ORDER BY started_at NULLS FIRST, run_id NULLS FIRST)
+"""
+
+
 def load_test_audit(spark: SparkSession, tables_dir: str, merchant: str = TEST_MERCHANT) -> DataFrame:
     """Purges the listed merchants into a new ledger folder, then audits one merchant's orders."""
     orders = _orders(spark, tables_dir)

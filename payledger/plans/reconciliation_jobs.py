@@ -11,7 +11,7 @@ from payledger.functions.time import business_date, day_bounds, instant_range
 from payledger.operators import reconciliation as rec
 from payledger.schemas import RECONCILIATION, RECONCILIATION_COLUMNS
 from payledger.session import run_folder, use_utc
-from payledger.sources.statement import read_statement as _read_statement
+from payledger.sources.statement import read_statement as _read_statement, split_statement
 from payledger.sources.tables import read_table, table_path
 
 ZONE = "UTC"
@@ -111,12 +111,18 @@ def run_daily(orders: DataFrame, lines: DataFrame, day: dt.date, out: str, tz: s
 
 
 def daily_reconciliation(spark: SparkSession, tables_dir: str, day: str = DAY) -> DataFrame:
-    """One business day's resolved reconciliation, written with its summary."""
-    orders = _orders(spark, tables_dir)
-    lines = _lines(spark, tables_dir)
+    """One business day's resolved reconciliation, written with its summary.
+
+    The statement is cut to the day and its context before any amount is
+    parsed; bad lines of these days go to the quarantine.
+    """
+    orders, date = _orders(spark, tables_dir), dt.date.fromisoformat(day)
+    around = dt.timedelta(days=CONTEXT_DAYS)
+    raw = _window(read_table(spark, tables_dir, "channel_statement"), "settled_at", date - around, date + around, ZONE)
+    lines = split_statement(raw)
     out = run_folder(spark, "daily_reconciliation")
     lines.bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return run_daily(orders, lines.lines, dt.date.fromisoformat(day), out)
+    return run_daily(orders, lines.lines, date, out)
 
 
 def reconciliation_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,3 +41,27 @@ def clearing_balance_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Money charged but not settled yet, per currency, carried forward from day to day."""
     use_utc(spark)
     return settlement.clearing_balance(read_table(spark, tables_dir, "payment_order"), _lines(spark, tables_dir))
+
+
+def allocate_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every settled line with the one order it pays; unpaid orders and surplus lines are left over."""
+    use_utc(spark)
+    return settlement.allocate_lines(read_table(spark, tables_dir, "payment_order"), _lines(spark, tables_dir))
+
+
+def reconcile_channel_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each payout comes to its settled lines less fees; good lines that no payout paid are written to a new folder."""
+    use_utc(spark)
+    payouts, entries, lines = read_table(spark, tables_dir, "channel_payout"), read_table(spark, tables_dir, "payout_entry"), _lines(spark, tables_dir)
+    matched = settlement.matched_entries(payouts, entries, lines)
+    paid = matched.where("gross is not null").select("line_id")
+    lines.join(paid, "line_id", "left_anti").write.parquet(f"{run_folder(spark, 'reconcile_channel_payouts')}/never_paid")
+    return settlement.payout_differences(payouts, matched)
+
+
+def merchant_net_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the channels settled for each merchant, kept as fees, and left."""
+    use_utc(spark)
+    lines = _lines(spark, tables_dir)
+    matched = settlement.matched_entries(read_table(spark, tables_dir, "channel_payout"), read_table(spark, tables_dir, "payout_entry"), lines)
+    return settlement.net_settlements(settlement.allocate_lines(read_table(spark, tables_dir, "payment_order"), lines), matched)

@@ -100,6 +100,25 @@ REFUND_EVENTS = T.StructType(
     ]
 )
 
+PAYOUTS = T.StructType(
+    [
+        T.StructField("payout_id", T.LongType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("amount", MONEY),
+        T.StructField("paid_at", T.TimestampType()),
+    ]
+)
+
+PAYOUT_ENTRIES = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("payout_id", T.LongType()),
+        T.StructField("line_id", T.LongType()),
+        T.StructField("fee", MONEY),
+    ]
+)
+
 REQUEST_LOG = T.StructType(
     [
         T.StructField("sample_id", T.LongType()),
@@ -149,6 +168,8 @@ TABLES = {
     "channel_statement": STATEMENT_RAW,
     "status_event": STATUS_EVENTS,
     "refund_event": REFUND_EVENTS,
+    "channel_payout": PAYOUTS,
+    "payout_entry": PAYOUT_ENTRIES,
     "request_log": REQUEST_LOG,
     "order_lookup": ORDER_LOOKUP,
     "merchant_purge": MERCHANT_PURGE,

@@ -97,10 +97,6 @@ def process_batch(batch: DataFrame, epoch_id: int, settings: StreamSettings) ->
     root, key = settings.root, batch_key(epoch_id)
     attempts = unseen(intake.checked_attempts(batch), root, key).checkpoint(eager=True)
     start_after = last_committed_id(spark, root, epoch_id)
-    days = [r["d"] for r in attempts.select(business_date(F.col("received_at"), settings.tz).alias("d"))
-            .distinct().collect()]
-    nearby = read_ledger(spark, f"{root}/ledger", exclude_batch=key, keep_layout=True)
-    nearby = nearby.where(F.col("business_date").isin(days)).drop("batch", "business_date")
     if settings.idempotent:
         store = settings.base_store.select(*STORE_COLUMNS).unionByName(
             read_store(spark, f"{root}/store", exclude_batch=key)
@@ -113,7 +109,7 @@ def process_batch(batch: DataFrame, epoch_id: int, settings: StreamSettings) ->
         created = attempts.where(F.col("valid"))
         rejects = intake.rejects_of(attempts)
     orders = intake.number_orders(intake.open_orders(created), start_after, settings.secret)
-    appended = append_orders(orders, f"{root}/ledger", key, settings.tz, ledger=nearby)
+    appended = append_orders(orders, f"{root}/ledger", key, settings.tz)
     if not appended.written:
         appended.problems.write.mode("overwrite").parquet(f"{root}/problems/batch={key}")
         raise RuntimeError(f"micro-batch {epoch_id} failed the ledger checks; see {root}/problems")

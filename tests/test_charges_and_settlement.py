@@ -206,3 +206,49 @@ def test_order_numbers_depend_on_the_deployments_key(spark, monkeypatch):
         assert one() not in (first, None)
     finally:
         spark.conf.unset(ids.KEY_SETTING)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lines_are_allocated_and_payouts_add_up(spark, tables, scale):
+    orders = [r for r in read_table(spark, tables[scale], "payment_order").collect() if r["status"] == "SUCCESS"]
+    lines = read_statement(spark, f"{tables[scale]}/channel_statement.parquet").lines.collect()
+    sides = defaultdict(lambda: ([], []))
+    early = lambda value: (value is not None, value)  # nulls first
+    for side, some, when, number in ((0, orders, "created_at", "id"), (1, lines, "settled_at", "line_id")):
+        for r in sorted(some, key=lambda r: (early(r[when]), early(r[number]))):
+            sides[(r["channel_ref"], r["currency"], r["amount"]) if r["channel_ref"] is not None else (side, r[number])][side].append(r[number])
+    wanted = Counter()
+    for mine, theirs in sides.values():
+        for n in range(max(len(mine), len(theirs))):
+            wanted[(mine[n] if n < len(mine) else None, theirs[n] if n < len(theirs) else None)] += 1
+    found = settlement_jobs.allocate_settlements(spark, tables[scale]).collect()
+    assert Counter((r["id"], r["line_id"]) for r in found) == wanted
+    assert all(r["class"] == {(True, True): "PAID", (True, False): "UNPAID"}.get((r["order_no"] is not None or r["id"] is not None, r["line_id"] is not None), "SURPLUS")
+               for r in found)
+
+    once = lambda name, key: {r[key]: r for r in read_table(spark, tables[scale], name).collect()}
+    payouts, entries, good = once("channel_payout", "payout_id"), once("payout_entry", "entry_id"), {r["line_id"]: r for r in lines}
+    naming = Counter(e["line_id"] for e in entries.values() if e["line_id"] is not None)
+    figures = {n: [0, 0, 0, Decimal(0), Decimal(0)] for n in payouts}
+    fees = defaultdict(list)
+    for e in entries.values():
+        if e["payout_id"] in payouts:
+            own, line = figures[e["payout_id"]], good.get(e["line_id"])
+            matched = line is not None and line["currency"] == payouts[e["payout_id"]]["currency"]
+            own[0] += 1
+            own[1] += e["line_id"] is not None and not matched
+            own[2] += naming[e["line_id"]] > 1
+            own[3] += line["amount"] if matched else 0
+            own[4] += e["fee"] or 0
+            if matched:
+                fees[e["line_id"]].append(e["fee"] or 0)
+    got = settlement_jobs.reconcile_channel_payouts(spark, tables[scale]).collect()
+    assert {r["payout_id"]: [r["entries"], r["unmatched_lines"], r["repeated_lines"], r["gross"], r["fees"]] for r in got} == figures
+    assert all(r["paid"] is None or r["difference"] == r["paid"] - r["gross"] + r["fees"] for r in got)
+
+    paid = [r for r in found if r["class"] == "PAID"]
+    net = settlement_jobs.merchant_net_settlements(spark, tables[scale]).collect()
+    assert sum(r["lines"] for r in net) == len(paid) and sum(r["settled"] for r in net) == sum(r["amount"] for r in paid)
+    assert sum(r["fees"] for r in net) == sum(sum(fees.get(r["line_id"], [])) for r in paid)
+    assert sum(r["awaiting_payout"] for r in net) == sum(r["line_id"] not in fees for r in paid)
+    assert all(r["net"] == r["settled"] - r["fees"] for r in net)

@@ -34,6 +34,7 @@ CASES = [
     (ledger_jobs.compact_ledger, ledger_jobs.LEDGER_ROWS_SQL),
     (ledger_jobs.ledger_startup_check, ledger_jobs.LEDGER_ROWS_SQL),
     (reconciliation_jobs.shared_channel_refs, reconciliation_jobs.SHARED_CHANNEL_REFS_SQL),
+    (audit_jobs.compare_load_tests, audit_jobs.COMPARE_LOAD_TESTS_SQL),
     (charge_jobs.suspected_duplicate_charges, charge_jobs.SUSPECTED_DUPLICATE_CHARGES_SQL),
     (charge_jobs.merchant_payout_statement, charge_jobs.MERCHANT_PAYOUT_STATEMENT_SQL),
     (charge_jobs.over_refunded_orders, charge_jobs.OVER_REFUNDED_ORDERS_SQL),
