@@ -10,8 +10,8 @@ _LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 def bound_batches(spark: SparkSession, size: str = "8m") -> None:
     """Bound Arrow batches by bytes as well as by rows, as long texts need it; a session's own setting stays.
 
-    Spark's default of 10,000 rows can mean a gigabyte of text, held by the
-    executor and by its Python worker. A single longer text is a batch by itself.
+    Spark's own bound of 64 MB is held several times, by the executor and by its
+    Python worker. A single longer text is a batch by itself.
     """
     if spark.conf.get(_LIMIT, None) is None:
         spark.conf.set(_LIMIT, size)
