@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payledger.functions.time import assign_business_day as _assign_business_day
@@ -90,18 +90,14 @@ def ledger_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary is computed from that report.
     """
     orders = _orders(spark, tables_dir)
-    by_id = Window.partitionBy("id")
-    by_no = Window.partitionBy("order_no")
-    flagged = (
-        orders.withColumn("_ids", F.count(F.lit(1)).over(by_id))
-        .withColumn("_nos", F.when(F.col("order_no").isNotNull(), F.count(F.lit(1)).over(by_no)))
-    )
+    # Repeated keys are counted first and are few, so no full row is sorted by its keys.
+    repeated = ledger.check_unique(orders).checkpoint()
+    keys = lambda column: repeated.where(F.col("key_column") == column).select(
+        F.col("key_value").cast(orders.schema[column].dataType).alias(column), F.lit(True).alias(f"_{column}"))
+    flagged = orders.join(keys("id"), "id", "left").join(keys("order_no"), "order_no", "left")
     rules = F.array_compact(F.concat(
         ledger.broken_rules(flagged),
-        F.array(
-            F.when(F.col("id").isNotNull() & (F.col("_ids") > 1), F.lit("id_repeated")),
-            F.when(F.col("_nos") > 1, F.lit("order_no_repeated")),
-        ),
+        F.array(F.when(F.col("_id"), F.lit("id_repeated")), F.when(F.col("_order_no"), F.lit("order_no_repeated"))),
     ))
     offending = flagged.select(*LEDGER_COLUMNS, F.explode(rules).alias("rule"))
     report = f"{run_folder(spark, 'ledger_integrity_audit')}/report"
