@@ -97,6 +97,48 @@ def net_settlements(allocated: DataFrame, matched: DataFrame) -> DataFrame:
     ).select("merchant_id", "channel", "currency", "lines", "settled", "fees", (F.col("settled") - F.col("fees")).cast(TOTAL).alias("net"), "awaiting_payout")
 
 
+def _points_before(points: DataFrame, probes: DataFrame) -> DataFrame:
+    """``probes`` with ``before``: how many ``points`` of their currency and amount lie earlier (``side`` 0) or not later (``side`` 2).
+
+    A probe's place among both, less its place among the probes, is that
+    number. Places come from sorts over many tasks, so no pair is formed and a
+    common amount is no burden.
+    """
+    money = ["currency", "amount"]
+    both = points.select(*money, "at", F.lit(1).alias("side")).unionByName(probes, allowMissingColumns=True)
+    placed = positions(both, ["at", "side"], money, out="place").where("side != 1")
+    return positions(placed, ["place"], money, out="own").withColumn("before", F.col("place") - F.col("own")).drop("place", "own")
+
+
+def _near(ranges: DataFrame, points: DataFrame) -> DataFrame:
+    """(``key``, ``n``, ``last``): points between ``low`` and ``high`` of each range, and the number of the last among all."""
+    probe = lambda at, side: ranges.select("currency", "amount", "key", F.col(at).alias("at"), F.lit(side).alias("side"))
+    found = _points_before(points, probe("low", 0).unionByName(probe("high", 2)))
+    return found.groupBy("key").agg(F.max("before").alias("last"), (F.max("before") - F.min("before")).alias("n"))
+
+
+def propose_orders(orders: DataFrame, lines: DataFrame, hours: int = 72) -> DataFrame:
+    """For each line whose reference no order carries: how many unpaid orders it may settle, and which, if that is certain.
+
+    An unpaid order is a charge without a line. Both fit when money and
+    currency are equal and the line was settled at most ``hours`` after the
+    order's last change. An order is proposed where each is all the other fits.
+    """
+    money, span = ["currency", "amount"], F.expr(f"interval {int(hours)} hours")
+    carried, settled = orders.select("channel_ref").distinct(), lines.select("channel_ref").distinct()
+    stray = lines.join(carried, "channel_ref", "left_anti").checkpoint()  # a null reference joins nothing, so it stays
+    unpaid = orders.where((F.col("status") == SUCCESS) & F.col("updated_at").isNotNull()).join(settled, "channel_ref", "left_anti")
+    unpaid = positions(unpaid.select(*money, "id", "order_no", F.col("updated_at").alias("at")), ["at", "id"], money, out="last").checkpoint()
+    counts = _near(stray.select(*money, F.col("line_id").alias("key"), (F.col("settled_at") - span).alias("low"), F.col("settled_at").alias("high")), unpaid)
+    single = stray.join(counts.where("n = 1").select(F.col("key").alias("line_id"), "last"), "line_id").join(unpaid, [*money, "last"])
+    single = single.select("line_id", "id", "order_no", *money, "at").checkpoint()
+    back = _near(single.select(*money, F.col("line_id").alias("key"), F.col("at").alias("low"), (F.col("at") + span).alias("high")),
+                 stray.select(*money, F.col("settled_at").alias("at")))
+    sure = single.join(back.where("n = 1").select(F.col("key").alias("line_id")), "line_id").select("line_id", "id", "order_no")
+    return stray.join(counts.select(F.col("key").alias("line_id"), "n"), "line_id", "left").join(sure, "line_id", "left").select(
+        "line_id", "channel", "channel_ref", "amount", "currency", "settled_at", F.coalesce("n", F.lit(0)).cast("long").alias("candidates"), "id", "order_no")
+
+
 def settlement_history(orders: DataFrame, lines: DataFrame, tz: str = "UTC") -> DataFrame:
     """One row for each order and statement line with its reference; ``orders_sharing`` counts the orders that carry it."""
     keyed = orders.where("channel_ref is not null").select("id", "order_no", "channel_ref")

@@ -65,3 +65,9 @@ def merchant_net_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir)
     matched = settlement.matched_entries(read_table(spark, tables_dir, "channel_payout"), read_table(spark, tables_dir, "payout_entry"), lines)
     return settlement.net_settlements(settlement.allocate_lines(read_table(spark, tables_dir, "payment_order"), lines), matched)
+
+
+def match_unreferenced_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order behind each settled line without a known reference, proposed by money and time within three days."""
+    use_utc(spark)
+    return settlement.propose_orders(read_table(spark, tables_dir, "payment_order"), _lines(spark, tables_dir), hours=72)

@@ -252,3 +252,28 @@ def test_lines_are_allocated_and_payouts_add_up(spark, tables, scale):
     assert sum(r["fees"] for r in net) == sum(sum(fees.get(r["line_id"], [])) for r in paid)
     assert sum(r["awaiting_payout"] for r in net) == sum(r["line_id"] not in fees for r in paid)
     assert all(r["net"] == r["settled"] - r["fees"] for r in net)
+
+
+def proposals_plainly(orders, lines):
+    carried, settled = {r["channel_ref"] for r in orders} - {None}, {r["channel_ref"] for r in lines} - {None}
+    stray = [r for r in lines if r["channel_ref"] not in carried]
+    unpaid = [r for r in orders if r["status"] == "SUCCESS" and r["updated_at"] and r["channel_ref"] not in settled]
+    fits = lambda line, one: (line["currency"], line["amount"]) == (one["currency"], one["amount"]) and (
+        dt.timedelta(0) <= line["settled_at"] - one["updated_at"] <= dt.timedelta(hours=72))
+    of_line = {line["line_id"]: [one for one in unpaid if fits(line, one)] for line in stray}
+    wanted = Counter(one["id"] for some in of_line.values() for one in some)
+    return {n: (len(some), some[0]["id"] if len(some) == 1 and wanted[some[0]["id"]] == 1 else None) for n, some in of_line.items()}
+
+
+def test_orders_are_proposed_only_when_certain(spark, tables):
+    rng = random.Random(12)
+    made = [order(n, rng.randint(0, 400) * 3600, amount=rng.choice(["5", "10", "20.5", str(n)])) for n in range(300)]
+    settled = [(n, "card", rng.choice([None, "unknown"]), Decimal(rng.choice(["5", "10", "20.5", str(rng.randint(0, 300))])), "CAD",
+                START + dt.timedelta(hours=rng.randint(0, 480))) for n in range(1, 200)]
+    cases = [(spark.createDataFrame(made, LEDGER), spark.createDataFrame(settled, LINES))]
+    for scale in ("sf0.01", "odd"):
+        cases.append((read_table(spark, tables[scale], "payment_order"), read_statement(spark, f"{tables[scale]}/channel_statement.parquet").lines))
+    for orders, lines in cases:
+        found = settlement.propose_orders(orders, lines).collect()
+        assert {r["line_id"]: (r["candidates"], r["id"]) for r in found} == proposals_plainly(orders.collect(), lines.collect())
+        assert len({r["line_id"] for r in found}) == len(found)
