@@ -16,6 +16,15 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_statement(spark, table_path(tables_dir, "channel_statement")).lines
 
 
+def write_settled_ledger(updated: DataFrame, lines: DataFrame, ledger_path: str, completed_path: str) -> DataFrame:
+    """Completes the orders that ``lines`` settle, writes them with their lines, and the new ledger; returns the latter."""
+    spark = updated.sparkSession
+    settlement.completed_orders(updated, lines).write.mode("overwrite").parquet(completed_path)
+    completed = spark.read.parquet(completed_path)
+    write_orders(settlement.complete_orders(updated, completed), ledger_path, LEDGER_ZONE, regroup=True)
+    return spark.read.schema(LEDGER).parquet(ledger_path).select(*LEDGER_COLUMNS)
+
+
 def settle_open_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger after all status events, with orders completed that the channel has settled although no event said so.
 
@@ -25,10 +34,7 @@ def settle_open_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     updated = status.updated_ledger(read_table(spark, tables_dir, "payment_order"), read_table(spark, tables_dir, "status_event")).checkpoint()
     root = run_folder(spark, "settle_open_orders")
-    settlement.completed_orders(updated, _lines(spark, tables_dir)).write.parquet(f"{root}/completed")
-    completed = spark.read.parquet(f"{root}/completed")
-    write_orders(settlement.complete_orders(updated, completed), f"{root}/ledger", LEDGER_ZONE, regroup=True)
-    return spark.read.schema(LEDGER).parquet(f"{root}/ledger").select(*LEDGER_COLUMNS)
+    return write_settled_ledger(updated, _lines(spark, tables_dir), f"{root}/ledger", f"{root}/completed")
 
 
 def order_settlement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
