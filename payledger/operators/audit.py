@@ -4,8 +4,8 @@ Counts, sums and extremes are one ``groupBy().agg()`` each, which Spark
 runs as a map-side partial aggregate plus a final one, so a hot merchant or
 run costs no more than any other group. Exact percentiles interpolate
 linearly between order statistics at rank (n-1)p and come from
-``operators.quantiles``, which ranks values over many tasks instead of
-gathering a group in one. The ``percentile_approx`` variants bound the rank
+``operators.quantiles``, which counts equal values and spreads a group over
+many tasks. The ``percentile_approx`` variants bound the rank
 error instead and need fixed memory per group and no sort.
 """
 

@@ -1,78 +1,61 @@
 """Exact percentiles without gathering a group's values in one task.
 
-Spark's ``percentile`` is exact but merges each group's distinct values in
-one task, so a group holding a third of all samples (a load-test burst run,
-say) is limited by that task's memory. It is used only when the largest
-group is counted and found small. Otherwise every value gets its exact
-position within its group from ``ordinals.positions``: a
-range-partitioned sort spread over many tasks, checkpointed, plus
-per-partition offsets. Then only the two order statistics each percentile
-needs are picked by an equi-join on (group, position) and interpolated
-linearly at rank (n - 1) p, the definition DuckDB's ``quantile_cont`` and
-Spark's ``percentile`` share. The tables that travel are tiny: one row per
-group and percentile.
+Spark's ``percentile`` merges each group's distinct values in one task, so a
+group holding a third of all samples (a load-test burst run, say) is limited
+by that task's memory. Here equal values are counted first, before any
+shuffle. The distinct values are then range-partitioned on (group, value), so
+a large group lies in many partitions, and running sums of the counts tell
+which positions of the sorted group each value takes. A percentile lies at
+position (n - 1) p, between two values that are weighted linearly, as
+``quantile_cont`` and ``percentile`` define it.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payledger.operators.ordinals import positions
+from payledger.session import checkpoint_dir
 
 
-BUFFER_LIMIT = 1_000_000
-"""Largest group, in values, that may be buffered in one task by Spark's ``percentile``."""
+def _value_at(position: Column) -> Column:
+    """The value that takes the 0-based ``position`` of its sorted group."""
+    here = (F.col("_upto") - F.col("_count") <= position) & (position < F.col("_upto"))
+    return F.max(F.when(here, F.col("_value")))
 
 
-def exact_percentiles(df: DataFrame, by: list[str], col: str, ps: dict[str, float],
-                      buffer_limit: int = BUFFER_LIMIT) -> DataFrame:
+def exact_percentiles(df: DataFrame, by: list[str], col: str, ps: dict[str, float]) -> DataFrame:
     """One row per group of ``by``: the group keys and one double column per name in ``ps``.
 
-    Nulls in ``col`` are ignored, as ``percentile`` ignores them; a group
-    with no values is absent. The largest group is counted first: when it
-    holds at most ``buffer_limit`` values, Spark's ``percentile`` (which
-    buffers a group in one task) is safe and is used; otherwise every value
-    is ranked over many tasks and only the needed order statistics are read.
+    Nulls in ``col`` are ignored; a group with no values is absent. Null keys form a group.
     """
+    checkpoint_dir(df.sparkSession)
     by = list(by)
-    values = df.where(F.col(col).isNotNull()).select(*by, F.col(col).cast("double").alias("_v"))
-    largest = values.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    if largest <= buffer_limit:
-        return values.groupBy(*by).agg(*[F.percentile("_v", float(p)).alias(name) for name, p in ps.items()])
-    ranked = positions(values, ["_v"], by, out="_pos")
-    sizes = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    wanted = []
+    values = df.where(F.col(col).isNotNull()).select(*by, F.col(col).cast("double").alias("_value"))
+    counted = values.groupBy(*by, "_value").agg(F.count("*").alias("_count"))
+    # The checkpoint fixes which partition each value is in, also when an executor is lost.
+    laid = counted.repartitionByRange(*by, "_value").withColumn("_part", F.spark_partition_id()).checkpoint()
+
+    # Each partition's part of a group starts with a row that carries the counts of the parts before it.
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = laid.groupBy(*by, "_part").agg(F.sum("_count").alias("_rows")).select(
+        *by, "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_count"), F.sum("_rows").over(group).alias("_all"))
+    part = Window.partitionBy(*by, "_part").orderBy(F.col("_value").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = laid.unionByName(starts, allowMissingColumns=True).select(
+        *by, "_value", "_count", F.sum("_count").over(part).alias("_upto"), F.first("_all").over(part).alias("_all"))
+
+    ends = []
     for name, p in ps.items():
-        h = (F.col("_n") - 1) * F.lit(float(p))
-        wanted.append(F.struct(
-            F.lit(name).alias("name"),
-            (F.floor(h) + 1).cast("bigint").alias("lo"),
-            (F.ceil(h) + 1).cast("bigint").alias("hi"),
-            (h - F.floor(h)).alias("frac"),
-        ))
-    targets = sizes.select(*by, F.explode(F.array(*wanted)).alias("t")).select(*by, "t.*")
-    ends = targets.select(*by, "name", F.col("lo").alias("_pos"), F.lit("lo").alias("end")).unionByName(
-        targets.select(*by, "name", F.col("hi").alias("_pos"), F.lit("hi").alias("end"))
-    )
-    renamed = ends.select(*[F.col(c).alias(f"_t_{c}") for c in by], "name", F.col("_pos").alias("_t_pos"), "end")
-    cond = [ranked["_pos"] == renamed["_t_pos"]] + [ranked[c].eqNullSafe(renamed[f"_t_{c}"]) for c in by]
-    picked = ranked.join(renamed, reduce(lambda a, b: a & b, cond)).select(
-        *[F.col(f"_t_{c}").alias(c) for c in by], "name", "end", "_v"
-    )
-    sides = picked.groupBy(*by, "name").agg(
-        F.max(F.when(F.col("end") == "lo", F.col("_v"))).alias("v_lo"),
-        F.max(F.when(F.col("end") == "hi", F.col("_v"))).alias("v_hi"),
-    )
-    frac = targets.select(*[F.col(c).alias(f"_f_{c}") for c in by], F.col("name").alias("_f_name"), "frac")
-    fcond = [sides["name"] == frac["_f_name"]] + [sides[c].eqNullSafe(frac[f"_f_{c}"]) for c in by]
-    valued = sides.join(frac, reduce(lambda a, b: a & b, fcond)).select(
-        *by, "name",
-        (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("value"),
-    )
-    return valued.groupBy(*by).pivot("name", list(ps)).agg(F.first("value"))
+        at = (F.col("_all") - 1) * F.lit(float(p))
+        ends += [_value_at(F.floor(at)).alias(f"_low_{name}"), _value_at(F.ceil(at)).alias(f"_high_{name}"),
+                 F.max(at - F.floor(at)).alias(f"_share_{name}")]
+    low, high, share = (lambda name, end=end: F.col(f"_{end}_{name}") for end in ("low", "high", "share"))
+    return placed.groupBy(*by).agg(*ends).select(*by, *[
+        F.when(low(name) == high(name), low(name)).otherwise(low(name) * (1 - share(name)) + high(name) * share(name)).alias(name)
+        for name in ps])
 
 
 def join_on_groups(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:

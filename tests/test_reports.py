@@ -235,19 +235,25 @@ def test_purge_near_misses_and_empty_day(spark):
     assert sorted(r.id for r in kept.collect()) == [2, 3, 4]
 
 
-def test_exact_percentiles_with_hot_and_null_groups(spark):
+@pytest.mark.parametrize("merge_partitions", ["true", "false"])
+def test_exact_percentiles_with_hot_and_null_groups(spark, merge_partitions):
+    """One group has most rows and many distinct values, so it lies in several partitions unless small ones are merged."""
     import random
 
     from payledger.operators.quantiles import exact_percentiles
 
     rng = random.Random(7)
-    rows = [("hot", float(rng.randint(0, 500))) for _ in range(3000)]
+    rows = [("hot", rng.choice((float(rng.randint(0, 50)), rng.random() * 500))) for _ in range(3000)]
     rows += [(g, rng.random() * 100) for g in ("a", "b", None) for _ in range(rng.randint(1, 40))]
     rows += [("one", 5.0), ("hot", None), ("ties", 1.0), ("ties", 1.0), ("ties", 2.0)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
     ps = {"p0": 0.0, "p50": 0.5, "p95": 0.95, "p100": 1.0}
-    ranked = {r.g: r for r in exact_percentiles(df, ["g"], "v", ps, buffer_limit=100).collect()}
-    buffered = {r.g: r for r in exact_percentiles(df, ["g"], "v", ps).collect()}
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, merge_partitions)
+    try:
+        found = {r.g: r for r in exact_percentiles(df, ["g"], "v", ps).collect()}
+    finally:
+        spark.conf.unset(setting)
     groups = defaultdict(list)
     for g, v in rows:
         if v is not None:
@@ -258,9 +264,8 @@ def test_exact_percentiles_with_hot_and_null_groups(spark):
             h = (len(xs) - 1) * p
             lo, hi = math.floor(h), math.ceil(h)
             want = xs[lo] + (h - lo) * (xs[hi] - xs[lo])
-            for got in (ranked, buffered):
-                assert math.isclose(got[g][name], want, rel_tol=1e-12, abs_tol=1e-9), (g, name)
-    assert set(ranked) == set(buffered) == set(groups)
+            assert math.isclose(found[g][name], want, rel_tol=1e-12, abs_tol=1e-9), (g, name)
+    assert set(found) == set(groups)
 
 
 def test_store_response_drift(spark, tables, tmp_path):
