@@ -23,8 +23,8 @@ APPROX_ACCURACY = 10_000
 """percentile_approx accuracy: rank error at most n / 10,000."""
 
 
-def _money_sum(col: str = "amount") -> Column:
-    return F.sum(F.col(col)).cast(TOTAL)
+def _money_sum(col: str | Column = "amount") -> Column:
+    return F.sum(col).cast(TOTAL)
 
 
 def charge_audit(orders: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
@@ -43,23 +43,19 @@ def charge_audit(orders: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     return orders.groupBy(*by).agg(*aggs) if by else orders.agg(*aggs)
 
 
-def duplicate_charges(orders: DataFrame, on: str = "merchant_id", payments: DataFrame | None = None) -> DataFrame:
+def duplicate_charges(orders: DataFrame, on: str = "merchant_id", charged: Column | None = None) -> DataFrame:
     """Per logical payment ``on``: orders, charged, duplicates (orders - 1, never below 0), idempotent.
 
-    With ``payments`` (one row per payment key) every payment is reported,
-    including those that reached the ledger zero times.
+    With ``charged``, ``orders`` holds attempts, and those where it is true
+    made an order. A payment without any such attempt is reported with zeros.
     """
-    per = orders.where(F.col(on).isNotNull()).groupBy(on).agg(
-        F.count(F.lit(1)).alias("orders"), _money_sum().alias("charged")
-    )
-    if payments is not None:
-        keys = payments.select(on).where(F.col(on).isNotNull()).distinct()
-        per = keys.join(per, on, "left")
-    orders_col = F.coalesce(F.col("orders"), F.lit(0)).cast("bigint")
-    return per.select(
-        on,
-        orders_col.alias("orders"),
-        F.coalesce(F.col("charged"), F.lit(0).cast(TOTAL)).alias("charged"),
+    made = F.lit(True) if charged is None else charged
+    orders_col = F.col("orders")
+    return orders.where(F.col(on).isNotNull()).groupBy(on).agg(
+        F.count_if(made).alias("orders"),
+        F.coalesce(_money_sum(F.when(made, F.col("amount"))), F.lit(0).cast(TOTAL)).alias("charged"),
+    ).select(
+        on, "orders", "charged",
         F.greatest(orders_col - 1, F.lit(0)).cast("bigint").alias("duplicates"),
         (orders_col == 1).alias("idempotent"),
     )

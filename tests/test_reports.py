@@ -335,8 +335,8 @@ def test_charge_audit_of_nothing(spark):
     row = audit.charge_audit(empty).first()
     assert (row.rows_written, row.distinct_orders, row.total_charged, row.first_insert, row.last_insert) == (
         0, 0, None, None, None)
-    none = audit.duplicate_charges(empty, on="merchant_id",
-                                   payments=spark.createDataFrame([("M-1",)], "merchant_id string")).first()
+    refused = spark.createDataFrame([("M-1", None, False)], "merchant_id string, amount decimal(19,4), valid boolean")
+    none = audit.duplicate_charges(refused, on="merchant_id", charged=F.col("valid")).first()
     assert (none.orders, none.charged, none.duplicates, none.idempotent) == (0, decimal.Decimal("0.0000"), 0, False)
 
 
