@@ -29,6 +29,7 @@ from payledger.llm.batches import bound_batches
 from payledger.llm.token_files import with_end
 from payledger.llm.tokens import encoder
 from payledger.operators.ordinals import positions
+from payledger.session import checkpoint_dir
 
 PLAN = "length long, first long, copies long, shift long, sequence long, repeats long"
 
@@ -128,4 +129,6 @@ def pack(pieces: DataFrame, window: int) -> DataFrame:
 
 def pack_documents(docs: DataFrame, vocabulary: str, window: int = 4096, end_id: int | None = None, ids: bool = True) -> DataFrame:
     """The pieces of all documents with their places in sequences of at most ``window`` ids."""
-    return pack(cut_pieces(docs, vocabulary, window, end_id, ids), window)
+    checkpoint_dir(docs.sparkSession)
+    # Ranking samples its input before it sorts it; without the checkpoint each text would be encoded twice.
+    return pack(cut_pieces(docs, vocabulary, window, end_id, ids).checkpoint(), window)
