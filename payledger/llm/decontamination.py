@@ -8,11 +8,15 @@ a segment of m characters with at most k edits shares m - q + 1 - k q of its
 runs of q characters, and all of them lie within k diagonals of the comparison.
 So a document is read once: runs that the benchmark has are counted in
 overlapping bands of diagonals, bands that reach the bound are kept, and only
-there a banded alignment counts the edits.
+there a banded alignment counts the edits. Every fourth run of a segment is
+enough for this, as an edit breaks at most three of them.
 
-A run that more than SHARED different items have belongs to a common phrase. It
-counts for a match, but cannot found one: a match needs at least one run that
-few items share. So a phrase of many items marks no document as a leak.
+A passage counts for every item that has it, however many do. Equal segments
+are looked for once for all their items. A phrase shorter than a segment is no
+leak by itself. Where a segment goes on after a phrase of more than COMMON
+items, the phrase lends no edits to that rest: only the rest tells these items
+apart. Segments that merely share a phrase with a document drop out before the
+alignment, as too many of their triples of characters are missing.
 
 Any 79 characters in a row that an item and a document share hold a whole short
 segment, so such a copy is always found; of shorter parts only those that
@@ -38,14 +42,16 @@ from pyspark.sql import functions as F
 from payledger.llm.batches import bound_batches
 from payledger.llm.words import NO_LETTERS, byte_blocks, mix, span_hashes
 
-#: Characters in a run, in a segment at most, and edits allowed for each character.
-Q, SEGMENT, EDITS = 12, 128, 0.05
+#: Characters in a run, from one compared run of a segment to the next, in a segment at most, and edits allowed for each character.
+Q, STRIDE, SEGMENT, EDITS = 12, 4, 128, 0.05
 #: Characters in a segment and from one start to the next.
 CUTS = ((SEGMENT, 64), (64, 16))
-#: Different texts of the benchmark that may share a run of Q characters before it counts as a common phrase.
-SHARED = 16
-#: Shared runs counted at once, and bands compared at once; they bound memory alone.
-CHUNK, ALIGNED = 1 << 20, 2048
+#: Different texts of the benchmark that may share a run of Q characters before it counts as part of a common phrase.
+COMMON = 16
+#: Shared runs counted at once (also leaks sent at once), bands filtered at once and bands aligned at once; they bound memory alone.
+CHUNK, FILTERED, ALIGNED = 1 << 20, 1 << 14, 2048
+#: Bits that stand for the triples of characters in a passage.
+BITS = 512
 #: Bytes of benchmark text that one pass over the documents looks for; a larger benchmark takes more passes.
 PASS = 16 << 20
 LEAKS = "array<struct<item_id:string,start:long,end:long,edits:int>>"
@@ -68,89 +74,129 @@ def plain(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return out[was], np.searchsorted(was, bounds), was
 
 
+def _triples(data: np.ndarray) -> np.ndarray:
+    """The bit that stands for the three characters from each place on."""
+    one = data.astype(np.uint32)
+    return ((one[:-2] * 40503 + one[1:-1] * 9973 + one[2:] * 641) * np.uint32(2654435761) >> np.uint32(23)).astype(np.int64)
+
+
+def _signatures(bits: np.ndarray, wanted: np.ndarray | bool = True) -> np.ndarray:
+    """For each row the set of its ``wanted`` bits, in 64-bit words."""
+    table = np.zeros((len(bits), BITS + 1), bool)
+    table[np.arange(len(bits))[:, None], np.where(wanted, bits, BITS)] = True
+    return np.packbits(table[:, :BITS], axis=1).view(np.uint64)
+
+
+def _expanded(first: np.ndarray, many: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each i the numbers from ``first[i]`` on, ``many[i]`` of them: (i, number)."""
+    row = np.repeat(np.arange(len(many)), many)
+    return row, first[row] + np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many)
+
+
+def _runs(data: np.ndarray) -> np.ndarray:
+    """A hash of the Q characters from each place on."""
+    place = np.arange(max(0, len(data) - Q + 1))
+    return span_hashes(_VALUE[data], place, place + Q)
+
+
+def _common_runs(texts: list[bytes]) -> np.ndarray:
+    """Runs that more than COMMON of the texts have."""
+    keys, text = _runs(np.frombuffer(b"".join(texts), np.uint8)), np.repeat(np.arange(len(texts)), [len(one) for one in texts])
+    inside = text[:len(keys)] == text[len(text) - len(keys):]
+    keys, text = keys[inside], text[:len(inside)][inside]
+    order = np.lexsort((text, keys))
+    keys, text = keys[order], text[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])
+    keys, many = np.unique(keys[new], return_counts=True)
+    return keys[many > COMMON]
+
+
 class Benchmark:
-    """Segments of benchmark texts and where each run of Q characters occurs in them."""
+    """Different segments of benchmark texts, the items that have each, and where runs of Q characters occur in them."""
 
     def __init__(self, items: list[tuple[str, str]]):
-        names: dict[bytes, list[str]] = {}
+        self.names = sorted({item for item, _ in items})
+        number = {name: at for at, name in enumerate(self.names)}
+        owners: dict[bytes, set[int]] = {}
+        texts = set()
         for item, text in items:
             data = np.frombuffer(text.encode(), np.uint8)
             shown = plain(data, np.array([0, len(data)]))[0].tobytes().strip() if len(data) else b""
-            names.setdefault(shown, []).append(item)
-        self.names = list(names.values())  # items with equal texts are looked for once
-        self.segments, owner = [], []
-        for number, shown in enumerate(names):
-            places = set()
-            for size, stride in CUTS:
+            texts.add(shown)
+            for size, stride in CUTS if len(shown) >= Q else ():
                 last = max(0, len(shown) - size)
-                places |= {(at, min(at + size, len(shown))) for at in (*range(0, last, stride), last)}
-            for start, end in sorted(places):
-                if end - start >= Q:
-                    owner.append(number)
-                    self.segments.append(shown[start:end])
-        self.owner = np.array(owner, np.int64)
-        sizes = np.array([len(s) for s in self.segments], np.int64)
-        self.sizes = sizes
-        flat = np.frombuffer(b"".join(self.segments), np.uint8)
+                for at in (*range(0, last, stride), last):
+                    owners.setdefault(shown[at:at + size], set()).add(number[item])
+        self.many = np.array([len(some) for some in owners.values()], np.int64)
+        self.owners = np.array([one for some in owners.values() for one in some], np.int64)
+        self.sizes = sizes = np.array([len(one) for one in owners], np.int64)
+        flat = np.frombuffer(b"".join(owners), np.uint8)
         self.letters = np.zeros((len(sizes), SEGMENT), np.uint8)
         self.letters[np.arange(SEGMENT) < sizes[:, None]] = flat
-        runs = sizes - Q + 1
-        segment = np.repeat(np.arange(len(sizes)), runs)
-        offset = np.arange(len(segment)) - np.repeat(np.cumsum(runs) - runs, runs)
-        start = (np.cumsum(sizes) - sizes)[segment] + offset
-        keys = span_hashes(_VALUE[flat], start, start + Q) if len(start) else np.zeros(0, np.uint64)
-        _, number = np.unique(keys, return_inverse=True)
-        texts = np.bincount(np.unique(number * (len(self.names) + 1) + self.owner[segment]) // (len(self.names) + 1))
-        rare = texts[number] <= SHARED if len(keys) else np.zeros(0, bool)
-        self.common = np.bincount(segment[~rare], minlength=len(sizes))
-        # Common phrases lend no edits to the rest; and fewer edits where the bound would not ask for a single shared run.
-        self.budget = np.minimum(((sizes - self.common) * EDITS).astype(np.int64), (sizes - Q) // Q)
-        self.needed = runs - self.budget * Q
+        begin = np.cumsum(sizes) - sizes
+        keys = _runs(flat)
+        shared = np.concatenate(([0], np.cumsum(np.isin(keys, _common_runs(sorted(texts))))))
+        common = shared[begin + sizes - Q + 1] - shared[begin]
+        rest = np.where(common < sizes - Q + 1, sizes - common, sizes)
+        # Fewer edits where the bound would not ask for a single shared run.
+        self.budget = np.minimum((rest * EDITS).astype(np.int64), (sizes - Q) // Q)
         self.step = int(self.budget.max(initial=0)) + 1
-        self.runs = np.zeros((len(sizes), SEGMENT - Q + 1), np.uint64)
-        self.runs[segment, offset] = keys
-        order = np.flatnonzero(rare)[np.argsort(keys[rare], kind="stable")]
+        runs = (sizes - Q) // STRIDE + 1
+        self.needed = runs - self.budget * (Q // STRIDE)
+        segment, offset = _expanded(np.zeros(len(sizes), np.int64), runs)
+        offset *= STRIDE
+        start = begin[segment] + offset
+        # Where common runs alone can't reach the bound, it is enough to count the others.
+        usual = shared[start + 1] > shared[start]
+        common = np.bincount(segment[usual], minlength=len(sizes))
+        common[common >= self.needed] = 0
+        self.needed -= common
+        counted = ~usual | (common[segment] == 0)
+        keys, segment, offset = keys[start[counted]], segment[counted], offset[counted]
+        order = np.argsort(keys, kind="stable")
         self.keys, self.segment, self.offset = keys[order], segment[order], offset[order]
         self.near = np.zeros(1 << 22, bool)
         self.near[self.keys & np.uint64((1 << 22) - 1)] = True
+        place = np.arange(SEGMENT - 2)
+        self.triples = np.zeros((len(sizes), BITS // 64), np.uint64)
+        for a in range(0, len(sizes), FILTERED):
+            some = self.letters[a:a + FILTERED]
+            bits = _triples(np.append(some.ravel(), [0, 0]).astype(np.uint8)).reshape(some.shape)[:, :-2]
+            self.triples[a:a + FILTERED] = _signatures(bits, place < sizes[a:a + FILTERED, None] - 2)
 
-    def hits(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text, segment, first diagonal) of the bands that share enough runs."""
+    def hits(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(text, segment, first diagonal) of all bands that share enough runs and triples, a part of the texts at a time."""
         total, count = len(data) - Q + 1, len(self.sizes)
-        none = (np.zeros(0, np.int64),) * 3
-        if total < 1 or not len(self.keys):
-            return none
-        keys = span_hashes(_VALUE[data], np.arange(total), np.arange(total) + Q)
+        if total < 1 or not count:
+            return
+        keys = _runs(data)
         at = np.flatnonzero(self.near[keys & np.uint64((1 << 22) - 1)])
-        low, high = np.searchsorted(self.keys, keys[at]), np.searchsorted(self.keys, keys[at], "right")
+        low = np.searchsorted(self.keys, keys[at])
+        many = np.searchsorted(self.keys, keys[at], "right") - low
         text = np.searchsorted(bounds, at, "right") - 1
-        many = np.where(at + Q <= bounds[text + 1], high - low, 0)
-        bands = (total + SEGMENT) // self.step + 2
-        cuts = np.searchsorted(np.cumsum(many), np.arange(0, many.sum(), CHUNK))
-        found, shared = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for a, b in zip(cuts, [*cuts[1:], len(at)]):
-            own = many[a:b]
-            row = np.repeat(np.arange(a, b), own)
-            entry = low[row] + np.arange(len(row)) - np.repeat(np.cumsum(own) - own, own)
-            band = (at[row] - self.offset[entry] + SEGMENT) // self.step + 1  # bands overlap: each diagonal lies in this one and the one before
-            key = (text[row] * bands + band) * count + self.segment[entry]
-            for some in (key, key - count):
-                key, n = np.unique(some, return_counts=True)
-                found.append(key)
-                shared.append(n)
-        found, which = np.unique(np.concatenate(found), return_inverse=True)
-        shared = np.bincount(which, np.concatenate(shared), len(found))
-        segment = found % count
-        enough = shared >= np.maximum(1, (self.needed - self.common)[segment])  # all common runs may be shared as well
-        found, segment = found[enough], segment[enough]
-        text, diagonal = found // count // bands, (found // count % bands - 1) * self.step - SEGMENT
-        sure = self.common[segment] == 0
-        for part in np.array_split(np.flatnonzero(~sure), -(-int((~sure).sum()) // ALIGNED) or 1):
-            place = diagonal[part, None, None] + np.arange(SEGMENT - Q + 1)[:, None] + np.arange(2 * self.step)
-            inside = (place >= bounds[text[part]][:, None, None]) & (place + Q <= bounds[text[part] + 1][:, None, None])
-            same = inside & (keys[np.clip(place, 0, total - 1)] == self.runs[segment[part]][:, :, None])
-            sure[part] = same.sum((1, 2)) >= self.needed[segment[part]]
-        return text[sure], segment[sure], diagonal[sure]
+        real = (many > 0) & (at + Q <= bounds[text + 1])
+        at, low, many, text = at[real], low[real], many[real], text[real]
+        bits, sums = _triples(data), np.concatenate(([0], np.cumsum(many)))
+        bands, reach = (total + SEGMENT) // self.step + 2, SEGMENT + 2 * self.step
+        a, done = 0, -reach - 1
+        while a < len(at):
+            # A band has its runs within reach of its first diagonal; those that may go on after this part are left to the next.
+            b = max(int(np.searchsorted(sums, sums[a] + CHUNK)), int(np.searchsorted(at, at[a] + reach)))
+            whole = int(at[b]) - reach if b < len(at) else total
+            row, entry = _expanded(low[a:b], many[a:b])
+            band = (at[a:b][row] - self.offset[entry] + SEGMENT) // self.step + 1  # bands overlap: each diagonal lies in this one and the one before
+            key = (text[a:b][row] * bands + band) * count + self.segment[entry]
+            key, shared = np.unique(np.concatenate((key, key - count)), return_counts=True)
+            diagonal, segment = (key // count % bands - 1) * self.step - SEGMENT, key % count
+            kept = np.flatnonzero((shared >= self.needed[segment]) & (diagonal > done) & (diagonal <= whole))
+            for some in np.split(kept, range(FILTERED, len(kept), FILTERED)):
+                first, which = np.unique(diagonal[some], return_inverse=True)
+                near = np.clip(first[:, None] + np.arange(-self.step, SEGMENT + 3 * self.step), 0, len(bits) - 1)
+                missing = self.triples[segment[some]] & ~_signatures(bits[near])[which]
+                some = some[np.bitwise_count(missing).sum(1) <= 3 * self.budget[segment[some]]]  # an edit breaks three triples at most
+                yield key[some] // count // bands, segment[some], diagonal[some]
+            a, done = int(np.searchsorted(at, whole, "right")), whole
 
     def aligned(self, data: np.ndarray, low: np.ndarray, high: np.ndarray, segment: np.ndarray, diagonal: np.ndarray
                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -176,19 +222,40 @@ class Benchmark:
         found = best[np.arange(len(k)), k]
         return found // one, found % one, np.minimum(high, first + self.sizes[segment] + k)
 
-    def leaks(self, data: np.ndarray, bounds: np.ndarray) -> dict[int, dict[str, tuple[int, int, int, int]]]:
-        """For each text with leaks its items, with (minus the segment's size, edits, start, end) of the best place."""
-        found: dict[int, dict[str, tuple[int, int, int, int]]] = {}
-        text, segment, diagonal = self.hits(data, bounds)
-        for part in np.array_split(np.arange(len(text)), -(-len(text) // ALIGNED) or 1):
-            own, low, high = segment[part], bounds[text[part]], bounds[text[part] + 1]
-            edits, start, end = self.aligned(data, low, high, own, diagonal[part])
-            good = (edits <= self.budget[own]) & (end > start)
-            columns = (text[part], self.owner[own], -self.sizes[own], edits, start, end)
-            for one, owner, *place in zip(*(column[good].tolist() for column in columns)):
-                items = found.setdefault(one, {})
-                items[owner] = min(tuple(place), items.get(owner, tuple(place)))
-        return {one: {name: place for owner, place in items.items() for name in self.names[owner]} for one, items in found.items()}
+    def places(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Text, segment, edits, start and end of the best copy of each segment in each text, in this order."""
+        found = [np.zeros((5, 0), np.int64)]
+        for text, segment, diagonal in self.hits(data, bounds):
+            for a in range(0, len(text), ALIGNED):
+                one, own = text[a:a + ALIGNED], segment[a:a + ALIGNED]
+                edits, start, end = self.aligned(data, bounds[one], bounds[one + 1], own, diagonal[a:a + ALIGNED])
+                found.append(np.stack((one, own, edits, start, end))[:, (edits <= self.budget[own]) & (end > start)])
+        return _firsts(np.concatenate(found, 1))
+
+    def leaks(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Runs of texts, from one to before another, with text, item, (minus the segment's size,) edits, start and end of their leaks.
+
+        An item's place is where its longest segment found has the fewest edits.
+        """
+        found = self.places(data, bounds)
+        begin = np.cumsum(self.many) - self.many
+        edges = np.searchsorted(found[0], np.arange(len(bounds)))
+        sums = np.concatenate(([0], np.cumsum(self.many[found[1]])))[edges]
+        a = 0
+        while a < len(bounds) - 1:
+            b = max(a + 1, int(np.searchsorted(sums, sums[a] + CHUNK, "right")) - 1)
+            text, segment, *place = found[:, edges[a]:edges[b]]
+            row, owner = _expanded(begin[segment], self.many[segment])
+            yield a, b, _firsts(np.stack((text[row], self.owners[owner], -self.sizes[segment[row]], *(one[row] for one in place))))
+            a = b
+
+
+def _firsts(rows: np.ndarray) -> np.ndarray:
+    """Of the columns that agree in their first two numbers, the smallest; all in order."""
+    rows = rows[:, np.lexsort(rows[::-1])]
+    new = np.ones(rows.shape[1], bool)
+    new[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(0)
+    return rows[:, new]
 
 
 def _passes(benchmark: DataFrame) -> Iterator[Benchmark]:
@@ -211,6 +278,14 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return out
 
 
+def _appended(lists: pa.Array, new: pa.Array, row: np.ndarray) -> pa.Array:
+    """``lists`` with each value of ``new`` at the end of the list numbered ``row``."""
+    before = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+    row = np.concatenate((before, row))
+    values = pa.concat_arrays([lists.flatten().cast(new.type), new]).take(pa.array(np.argsort(row, kind="stable")))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(np.sort(row), np.arange(len(lists) + 1)), pa.int32()), values)
+
+
 def _searched(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     bound_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(benchmark)
@@ -218,21 +293,17 @@ def _searched(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = sent.value
+        names = pa.array(wanted.names, pa.string())
         for batch in batches:
-            leaks: dict[int, dict[str, tuple[int, int, int]]] = {}
             for first, data, bounds in byte_blocks(batch.column("text")):
                 shown, edges, was = plain(data, bounds)
-                for text, items in wanted.leaks(shown, edges).items():
-                    leaks[first + text] = {
-                        item: (edits, int(was[start] - bounds[text]), int(was[end - 1] - bounds[text]) + 1)
-                        for item, (_, edits, start, end) in items.items()
-                    }
-            lists = [
-                [*(before or []), *({"item_id": item, "start": a, "end": b, "edits": e} for item, (e, a, b) in sorted(leaks.get(row, {}).items()))]
-                for row, before in enumerate(batch.column("leaks").to_pylist())
-            ]
-            kind = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("edits", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), pa.array(lists, kind)], [*kept, "leaks"])
+                for a, b, (text, item, _, edits, start, end) in wanted.leaks(shown, edges):
+                    rows = batch.slice(first + a, b - a)
+                    new = pa.StructArray.from_arrays(
+                        [names.take(pa.array(item)), pa.array(was[start] - bounds[text]), pa.array(was[end - 1] - bounds[text] + 1),
+                         pa.array(edits.astype(np.int32))], ["item_id", "start", "end", "edits"])
+                    yield pa.RecordBatch.from_arrays(
+                        [*(rows.column(name) for name in kept), _appended(rows.column("leaks"), new, text - a)], [*kept, "leaks"])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != "leaks"]
     return docs.select(*(f"`{name}`" for name in kept), "leaks").mapInArrow(search, ", ".join([*fields, f"leaks {LEAKS}"]))

@@ -330,6 +330,18 @@ def test_common_phrases_are_no_leaks(spark):
     assert with_leaks(table(spark, docs), spark.createDataFrame([], "item_id long, text string")).where("size(leaks) > 0").count() == 0
 
 
+def test_passages_of_many_items_are_leaks(spark):
+    """A made-up passage of 50 items is found for each of them, whole, in part and edited; what follows it still tells them apart."""
+    shared = " ".join(random.Random(4).choices(WORDS, k=40))
+    items = [(n, f"{shared} {text}") for n, text in enumerate(texts(50, seed=9))]
+    docs = [(1, shared), (2, f"so {shared[30:112]} and so on"), (3, shared.replace("ba", "b", 2)), (4, shared[:50]), (5, items[7][1][len(shared) - 40:])]
+    items[7] = (7, f"{items[7][1]} {texts(1, seed=2)[0]}")
+    found = with_leaks(table(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    leaks = {row["doc_id"]: [leak["item_id"] for leak in row["leaks"]] for row in found}
+    every = sorted(str(n) for n, _ in items)
+    assert leaks == {1: every, 2: every, 3: every, 4: [], 5: ["7"]}
+
+
 @pytest.mark.parametrize("text", ["ab" * 500_000, "!" * 1_000_000, "a1" * 500_000, "x" * 1_000_000 + "!", "a b " * 250_000])
 def test_hidden_spellings_in_very_long_texts(text):
     """Each takes about a second; time that grew with the square of the length would take hours."""
