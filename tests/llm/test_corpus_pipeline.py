@@ -51,6 +51,21 @@ def test_a_text_quoted_whole_in_another_stays_once(spark, tmp_path):
     assert kept[2]["text"].split() == around[0] + around[1] and kept[2]["n_chars"] == len(kept[2]["text"])
 
 
+def test_a_document_with_a_passage_of_many_benchmark_items_is_left_out(spark, tmp_path):
+    """All 40 items begin with the same 30 words; document 1 has these, 2 only five of them."""
+    rng = random.Random(3)
+    shared = rng.sample(WORDS, 30)
+    items = [(str(n), " ".join(shared + rng.sample(WORDS, 20))) for n in range(40)]
+    docs = [(1, " ".join(rng.sample(WORDS, 50) + shared)), (2, " ".join(rng.sample(WORDS, 50) + shared[:5])), (3, None)]
+    tables = written(
+        tmp_path,
+        documents=spark.createDataFrame(docs, "doc_id long, text string"),
+        benchmark=spark.createDataFrame(items, "item_id string, text string"),
+    )
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, read(spark, tables, "documents"), tables)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [2, 3]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_any_columns(spark, tmp_path, name, stage):
     shape = "doc_id long, text string, row_key string, toxicity string, leaks int, n_words string, `n removed` int, rest int"
