@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import json
 import math
+import os
 import tempfile
 from collections import defaultdict
 
@@ -351,3 +352,19 @@ def test_purging_a_whole_day_removes_its_folder(spark, tmp_path):
     write_orders(ledger.purge_merchants(orders, spark.createDataFrame([("M-A",)], "merchant_id string")), out)
     days = sorted(p.name for p in (tmp_path / "ledger").iterdir() if p.name.startswith("business_date="))
     assert days == ["business_date=2026-04-16"]
+
+
+def test_orders_that_are_fixed_are_not_stored_twice(spark, tmp_path):
+    """Numbered orders come from written rows; an append checks and writes them without another copy, and still finds clashes."""
+    from payledger.session import checkpoint_dir
+
+    def copies():
+        runs = os.path.join(checkpoint_dir(spark).removeprefix("file:"), "payledger-runs")
+        return len([name for name in os.listdir(runs) if name.startswith("orders-")]) if os.path.isdir(runs) else 0
+
+    at = dt.datetime(2026, 4, 2, 12)
+    orders = spark.createDataFrame([(n, f"PO_{n:032x}", "M", decimal.Decimal(5), "USD", "INIT", None, at, at) for n in (7, 8)], LEDGER)
+    before = copies()
+    assert append_orders(orders, str(tmp_path), "a", fixed=True).written and copies() == before
+    again = append_orders(orders, str(tmp_path), "b", fixed=True)
+    assert not again.written and again.problems.count() == 4
