@@ -8,6 +8,7 @@ import json
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from payledger.operators import idempotency, intake
 from payledger.plans import idempotency_jobs
@@ -136,3 +137,13 @@ def test_day_by_day_replay_equals_whole_feed(spark, tables):
     whole = spark_rows(idempotency_jobs.create_orders_idempotent(spark, d))
     daily = spark_rows(idempotency_jobs.replay_batches_by_day(spark, d))
     assert_same(daily, whole, "replay_batches_by_day")
+
+
+def test_attempts_of_a_day_lie_in_a_folder_of_their_own(spark):
+    """A job that takes in one day after the other reads each attempt once, not once a day."""
+    days = ["2026-04-01", "2026-04-02", "2026-04-03"]
+    rows = [(n, days[n % 3], True, "x") for n in range(30)]
+    attempts = intake.slim_attempts(spark.createDataFrame(rows, "request_id long, _day string, valid boolean, body string"), by="_day")
+    one = [set(attempts.where(F.col("_day") == day).select(F.input_file_name()).distinct().toPandas().iloc[:, 0]) for day in days]
+    assert all(one) and not (one[0] & one[1] or one[1] & one[2] or one[0] & one[2])
+    assert sorted(tuple(r) for r in attempts.select("request_id", "_day").collect()) == [(n, days[n % 3]) for n in range(30)]
