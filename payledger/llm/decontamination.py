@@ -11,12 +11,11 @@ overlapping bands of diagonals, bands that reach the bound are kept, and only
 there a banded alignment counts the edits. Every fourth run of a segment is
 enough for this, as an edit breaks at most three of them.
 
-A passage counts for every item that has it, however many do. Equal segments
-are looked for once for all their items. A phrase shorter than a segment is no
-leak by itself. Where a segment goes on after a phrase of more than COMMON
-items, the phrase lends no edits to that rest: only the rest tells these items
-apart. Segments that merely share a phrase with a document drop out before the
-alignment, as too many of their triples of characters are missing.
+A passage counts for every item that has it, and may be edited as much, however
+many items do. Equal segments are looked for once for all their items. A phrase
+shorter than a segment is no leak by itself. Segments that merely share a phrase
+with a document drop out before the alignment, as too many of their triples of
+characters are missing or their halves alone need too many edits.
 
 Any 79 characters in a row that an item and a document share hold a whole short
 segment, so such a copy is always found; of shorter parts only those that
@@ -44,9 +43,11 @@ from payledger.llm.words import NO_LETTERS, byte_blocks, mix, span_hashes
 
 #: Characters in a run, from one compared run of a segment to the next, in a segment at most, and edits allowed for each character.
 Q, STRIDE, SEGMENT, EDITS = 12, 4, 128, 0.05
+#: Characters in a run of segments so short that the edits allowed could break all runs of Q.
+SHORT = 8
 #: Characters in a segment and from one start to the next.
 CUTS = ((SEGMENT, 64), (64, 16))
-#: Different texts of the benchmark that may share a run of Q characters before it counts as part of a common phrase.
+#: Different texts of the benchmark that may share a run before it is left uncounted where the others suffice; it saves time alone.
 COMMON = 16
 #: Shared runs counted at once (also leaks sent at once), bands filtered at once and bands aligned at once; they bound memory alone.
 CHUNK, FILTERED, ALIGNED = 1 << 20, 1 << 14, 2048
@@ -93,15 +94,15 @@ def _expanded(first: np.ndarray, many: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return row, first[row] + np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many)
 
 
-def _runs(data: np.ndarray) -> np.ndarray:
-    """A hash of the Q characters from each place on."""
-    place = np.arange(max(0, len(data) - Q + 1))
-    return span_hashes(_VALUE[data], place, place + Q)
+def _runs(data: np.ndarray, q: int) -> np.ndarray:
+    """A hash of the ``q`` characters from each place on."""
+    place = np.arange(max(0, len(data) - q + 1))
+    return span_hashes(_VALUE[data], place, place + q)
 
 
-def _common_runs(texts: list[bytes]) -> np.ndarray:
-    """Runs that more than COMMON of the texts have."""
-    keys, text = _runs(np.frombuffer(b"".join(texts), np.uint8)), np.repeat(np.arange(len(texts)), [len(one) for one in texts])
+def _common_runs(texts: list[bytes], q: int) -> np.ndarray:
+    """Runs of ``q`` characters that more than COMMON of the texts have."""
+    keys, text = _runs(np.frombuffer(b"".join(texts), np.uint8), q), np.repeat(np.arange(len(texts)), [len(one) for one in texts])
     inside = text[:len(keys)] == text[len(text) - len(keys):]
     keys, text = keys[inside], text[:len(inside)][inside]
     order = np.lexsort((text, keys))
@@ -135,29 +136,11 @@ class Benchmark:
         self.letters = np.zeros((len(sizes), SEGMENT), np.uint8)
         self.letters[np.arange(SEGMENT) < sizes[:, None]] = flat
         begin = np.cumsum(sizes) - sizes
-        keys = _runs(flat)
-        shared = np.concatenate(([0], np.cumsum(np.isin(keys, _common_runs(sorted(texts))))))
-        common = shared[begin + sizes - Q + 1] - shared[begin]
-        rest = np.where(common < sizes - Q + 1, sizes - common, sizes)
-        # Fewer edits where the bound would not ask for a single shared run.
-        self.budget = np.minimum((rest * EDITS).astype(np.int64), (sizes - Q) // Q)
+        self.budget = (sizes * EDITS).astype(np.int64)
         self.step = int(self.budget.max(initial=0)) + 1
-        runs = (sizes - Q) // STRIDE + 1
-        self.needed = runs - self.budget * (Q // STRIDE)
-        segment, offset = _expanded(np.zeros(len(sizes), np.int64), runs)
-        offset *= STRIDE
-        start = begin[segment] + offset
-        # Where common runs alone can't reach the bound, it is enough to count the others.
-        usual = shared[start + 1] > shared[start]
-        common = np.bincount(segment[usual], minlength=len(sizes))
-        common[common >= self.needed] = 0
-        self.needed -= common
-        counted = ~usual | (common[segment] == 0)
-        keys, segment, offset = keys[start[counted]], segment[counted], offset[counted]
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.segment, self.offset = keys[order], segment[order], offset[order]
-        self.near = np.zeros(1 << 22, bool)
-        self.near[self.keys & np.uint64((1 << 22) - 1)] = True
+        self.needed = np.zeros(len(sizes), np.int64)
+        length = np.where(sizes - Q < self.budget * Q, SHORT, Q)
+        self.runs = [(q, *self._index(q, np.flatnonzero(length == q), flat, begin, sorted(texts))) for q in np.unique(length).tolist()]
         place = np.arange(SEGMENT - 2)
         self.triples = np.zeros((len(sizes), BITS // 64), np.uint64)
         for a in range(0, len(sizes), FILTERED):
@@ -165,17 +148,40 @@ class Benchmark:
             bits = _triples(np.append(some.ravel(), [0, 0]).astype(np.uint8)).reshape(some.shape)[:, :-2]
             self.triples[a:a + FILTERED] = _signatures(bits, place < sizes[a:a + FILTERED, None] - 2)
 
+    def _index(self, q: int, own: np.ndarray, flat: np.ndarray, begin: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+        """Runs to count for the segments ``own``: hashes in order, segment and offset of each, and which hashes may occur."""
+        keys, runs = _runs(flat, q), (self.sizes[own] - q) // STRIDE + 1
+        self.needed[own] = runs - self.budget[own] * (q // STRIDE)
+        row, offset = _expanded(np.zeros(len(own), np.int64), runs)
+        segment, offset = own[row], offset * STRIDE
+        keys = keys[begin[segment] + offset]
+        # Where common runs alone can't reach the bound, it is enough to count the others.
+        usual = np.isin(keys, _common_runs(texts, q))
+        common = np.bincount(segment[usual], minlength=len(begin))
+        common[common >= self.needed] = 0
+        self.needed -= common
+        counted = np.flatnonzero(~usual | (common[segment] == 0))
+        order = counted[np.argsort(keys[counted], kind="stable")]
+        near = np.zeros(1 << 22, bool)
+        near[keys[order] & np.uint64((1 << 22) - 1)] = True
+        return keys[order], segment[order], offset[order], near
+
     def hits(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """(text, segment, first diagonal) of all bands that share enough runs and triples, a part of the texts at a time."""
-        total, count = len(data) - Q + 1, len(self.sizes)
-        if total < 1 or not count:
+        """(text, segment, first diagonal) of all bands that may hold a copy, a part of the texts at a time."""
+        for runs in self.runs:
+            yield from self._bands(data, bounds, *runs)
+
+    def _bands(self, data: np.ndarray, bounds: np.ndarray, q: int, known: np.ndarray, segments: np.ndarray, offsets: np.ndarray,
+               near: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        total, count = len(data) - q + 1, len(self.sizes)
+        if total < 1:
             return
-        keys = _runs(data)
-        at = np.flatnonzero(self.near[keys & np.uint64((1 << 22) - 1)])
-        low = np.searchsorted(self.keys, keys[at])
-        many = np.searchsorted(self.keys, keys[at], "right") - low
+        keys = _runs(data, q)
+        at = np.flatnonzero(near[keys & np.uint64((1 << 22) - 1)])
+        low = np.searchsorted(known, keys[at])
+        many = np.searchsorted(known, keys[at], "right") - low
         text = np.searchsorted(bounds, at, "right") - 1
-        real = (many > 0) & (at + Q <= bounds[text + 1])
+        real = (many > 0) & (at + q <= bounds[text + 1])
         at, low, many, text = at[real], low[real], many[real], text[real]
         bits, sums = _triples(data), np.concatenate(([0], np.cumsum(many)))
         bands, reach = (total + SEGMENT) // self.step + 2, SEGMENT + 2 * self.step
@@ -185,19 +191,42 @@ class Benchmark:
             b = max(int(np.searchsorted(sums, sums[a] + CHUNK)), int(np.searchsorted(at, at[a] + reach)))
             whole = int(at[b]) - reach if b < len(at) else total
             row, entry = _expanded(low[a:b], many[a:b])
-            band = (at[a:b][row] - self.offset[entry] + SEGMENT) // self.step + 1  # bands overlap: each diagonal lies in this one and the one before
-            key = (text[a:b][row] * bands + band) * count + self.segment[entry]
+            band = (at[a:b][row] - offsets[entry] + SEGMENT) // self.step + 1  # bands overlap: each diagonal lies in this one and the one before
+            key = (text[a:b][row] * bands + band) * count + segments[entry]
             key, shared = np.unique(np.concatenate((key, key - count)), return_counts=True)
             diagonal, segment = (key // count % bands - 1) * self.step - SEGMENT, key % count
             kept = np.flatnonzero((shared >= self.needed[segment]) & (diagonal > done) & (diagonal <= whole))
             for some in np.split(kept, range(FILTERED, len(kept), FILTERED)):
                 first, which = np.unique(diagonal[some], return_inverse=True)
-                near = np.clip(first[:, None] + np.arange(-self.step, SEGMENT + 3 * self.step), 0, len(bits) - 1)
-                missing = self.triples[segment[some]] & ~_signatures(bits[near])[which]
+                around = np.clip(first[:, None] + np.arange(-self.step, SEGMENT + 3 * self.step), 0, len(bits) - 1)
+                missing = self.triples[segment[some]] & ~_signatures(bits[around])[which]
                 some = some[np.bitwise_count(missing).sum(1) <= 3 * self.budget[segment[some]]]  # an edit breaks three triples at most
+                some = some[self.least_edits(data, segment[some], diagonal[some]) <= self.budget[segment[some]]]
                 yield key[some] // count // bands, segment[some], diagonal[some]
             a, done = int(np.searchsorted(at, whole, "right")), whole
 
+    def least_edits(self, data: np.ndarray, segment: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+        """Edits that a copy of each segment near a diagonal has at least: those of its two halves, each where it fits best.
+
+        A half is a number of 64 bits. Its bits in ``more`` and ``less`` tell where
+        the edits of its beginnings grow or shrink by one from letter to letter.
+        """
+        letters, one = self.letters[segment], np.uint64(1)
+        sizes = np.clip(self.sizes[segment][:, None] - np.array([0, 64]), 0, 64)
+        last = np.where(sizes > 0, one << np.maximum(sizes - 1, 0).astype(np.uint64), np.uint64(0))
+        more, less = np.full(sizes.shape, ~np.uint64(0)), np.zeros(sizes.shape, np.uint64)
+        edits, best = sizes.copy(), sizes.copy()
+        for place in range(-self.step, int(self.sizes[segment].max(initial=0)) + 3 * self.step):
+            letter = data[np.clip(diagonal + place, 0, len(data) - 1)]
+            same = np.packbits(letters == letter[:, None], axis=1, bitorder="little").view("<u8")
+            level = (((same & more) + more) ^ more) | same
+            grown, shrunk = less | ~(level | more), more & level
+            edits += ((grown & last) > 0).astype(np.int64) - ((shrunk & last) > 0)
+            np.minimum(best, edits, out=best)
+            grown, same = grown << one, same | less
+            more, less = (shrunk << one) | ~(same | grown), grown & same
+        return best.sum(1)
+
     def aligned(self, data: np.ndarray, low: np.ndarray, high: np.ndarray, segment: np.ndarray, diagonal: np.ndarray
                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(edits, start, end) of the best copy of each segment near a diagonal, in ``data`` from ``low`` to ``high``.

@@ -66,6 +66,23 @@ def test_a_document_with_a_passage_of_many_benchmark_items_is_left_out(spark, tm
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 3]
 
 
+def test_an_edited_item_that_begins_like_many_others_is_left_out(spark, tmp_path):
+    """All 40 items begin with the same six words; document 1 copies one of them with three letters changed, 2 only has these words."""
+    rng = random.Random(3)
+    shared = rng.sample(WORDS, 6)
+    items = [(str(n), " ".join(shared + rng.sample(WORDS, 4))) for n in range(40)]
+    copy = list(items[7][1])
+    copy[45] = copy[52] = copy[61] = "0"
+    docs = [(1, "".join(copy)), (2, " ".join(shared + rng.sample(WORDS, 50)))]
+    tables = written(
+        tmp_path,
+        documents=spark.createDataFrame(docs, "doc_id long, text string"),
+        benchmark=spark.createDataFrame(items, "item_id string, text string"),
+    )
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, read(spark, tables, "documents"), tables)
+    assert [r["doc_id"] for r in kept.collect()] == [2]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_any_columns(spark, tmp_path, name, stage):
     shape = "doc_id long, text string, row_key string, toxicity string, leaks int, n_words string, `n removed` int, rest int"

@@ -317,7 +317,10 @@ def test_empty_tables(spark):
 
 
 def test_common_phrases_are_no_leaks(spark):
-    """A phrase of 1,000 made-up items, also when a document says it 800 times, marks nothing; a copied item still does."""
+    """A phrase of 1,000 made-up items, also when a document says it 800 times, marks nothing; a copied item still does.
+
+    It also counts for items of which a segment differs from the copy in three letters at most, as when each is the only item.
+    """
     rng = random.Random(5)
     phrase = "Which of the following statements is correct about "
     items = [(n, phrase + " ".join(rng.choices(WORDS, k=rng.randint(3, 30)))) for n in range(1000)]
@@ -326,7 +329,8 @@ def test_common_phrases_are_no_leaks(spark):
     found = with_leaks(table(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert len(found) == len(docs)
     leaks = {(row["doc_id"], leak["item_id"]) for row in found for leak in row["leaks"]}
-    assert leaks == {(2, "5"), (2, "2000"), (3, "6")}
+    nearly = {2: ["85", "169", "177", "395", "459", "658", "862"], 3: ["71", "460", "705", "968"]}
+    assert leaks == {(2, "5"), (2, "2000"), (3, "6")} | {(doc, item) for doc, some in nearly.items() for item in some}
     assert with_leaks(table(spark, docs), spark.createDataFrame([], "item_id long, text string")).where("size(leaks) > 0").count() == 0
 
 
@@ -342,6 +346,44 @@ def test_passages_of_many_items_are_leaks(spark):
     assert leaks == {1: every, 2: every, 3: every, 4: [], 5: ["7"]}
 
 
+def fewest_edits(passage, text):
+    """Edits between a passage and the part of a text that is nearest to it, one letter after the other."""
+    place, letters = np.arange(len(text) + 1), np.array(list(text))
+    row = np.zeros(len(text) + 1, int)
+    for n, letter in enumerate(passage, 1):
+        new = np.append(n, np.minimum(row[:-1] + (letters != letter), row[1:] + 1))
+        row = np.minimum.accumulate(new - place) + place
+    return int(row.min())
+
+
+def test_edited_passages_are_found_however_many_items_share_them(spark):
+    """All 40 made-up items begin alike; each edited copy is found for the same items as by comparing all of them letter by letter."""
+    rng = random.Random(3)
+    shared = " ".join(rng.sample(WORDS, len(WORDS)))[:40]
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(300)]
+    sizes = (12, 20, 21, 23, 24, 36, 41, 60, 64, 80, 127, 128, 150)
+    items = {str(n): f"{shared[rng.choice([0, 25]):]} {' '.join(rng.sample(words, 20))}"[:sizes[n % len(sizes)]].strip() for n in range(40)}
+    docs = []
+    for n, item in enumerate(items.values()):
+        copy = list(item)
+        for _ in range(n // len(sizes) + n % 3):
+            copy[rng.randrange(len(copy))] = rng.choice(["", "0", "q7"])
+        docs.append((n, f"{words[n]} {''.join(copy)} {words[n + 1]}"))
+    expected = set()
+    for n, text in docs:
+        for item, whole in items.items():
+            for size, stride in ((128, 64), (64, 16)):
+                last = max(0, len(whole) - size)
+                parts = [whole[at:at + size] for at in (*range(0, last, stride), last)]
+                good = [edits for part in parts if (edits := fewest_edits(part, " ".join(text.split()))) <= len(part) // 20]
+                if good:
+                    expected.add((n, item, min(good)))
+                    break
+    found = with_leaks(table(spark, docs), spark.createDataFrame(list(items.items()), "item_id string, text string")).collect()
+    assert {(row["doc_id"], leak["item_id"], leak["edits"]) for row in found for leak in row["leaks"]} == expected
+    assert {edits for _, _, edits in expected} >= {0, 1, 2, 3}
+
+
 @pytest.mark.parametrize("text", ["ab" * 500_000, "!" * 1_000_000, "a1" * 500_000, "x" * 1_000_000 + "!", "a b " * 250_000])
 def test_hidden_spellings_in_very_long_texts(text):
     """Each takes about a second; time that grew with the square of the length would take hours."""
